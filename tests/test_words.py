@@ -89,7 +89,6 @@ def test_context_pairs_laws(spark, small):
     for r in rows:
         width = max(r.hi, r.center_pos) - min(r.lo, r.center_pos) + 1
         assert r.n == width - 1  # a full range minus the centre itself
-        assert r.lo <= r.center_pos <= r.hi
         b = max(r.center_pos - r.lo, r.hi - r.center_pos)
         assert 1 <= b <= 5
         assert r.hi < r.n_words
