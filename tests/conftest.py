@@ -85,7 +85,9 @@ def _norm(v, digits):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, digits) + 0.0
+        if abs(v) < 10 ** -digits:
+            return 0.0
+        return float(f"{v:.{digits + 3}g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
