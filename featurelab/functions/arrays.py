@@ -1,5 +1,9 @@
 """Array maths as Spark Column expressions.
 
+A scalar that depends on the whole row (a mean, a norm, a maximum) must not be
+written inside a ``transform`` lambda: Spark would evaluate it once per
+element. Operators compute such scalars as their own column first.
+
 Vectors are ``ARRAY<DOUBLE>`` columns. Everything here is built from Spark's
 higher-order functions (``transform``, ``zip_with``, ``aggregate``), so it runs
 in the JVM next to the scan with no Python per row. Small parameter matrices
@@ -52,16 +56,6 @@ def scale(a: str | Column, s: Column | float) -> Column:
     return F.transform(_c(a), lambda x: x * s)
 
 
-def sub_scalar(a: str | Column, s: Column) -> Column:
-    return F.transform(_c(a), lambda x: x - s)
-
-
-def unit(a: str | Column) -> Column:
-    """Scale to unit L2 length; an all-zero vector stays all zero."""
-    n = norm(a)
-    return F.when(n == 0, _c(a)).otherwise(F.transform(_c(a), lambda x: x / n))
-
-
 def sq_distance(a: str | Column, b: str | Column) -> Column:
     return total(F.zip_with(_c(a), _c(b), lambda x, y: (x - y) * (x - y)))
 
@@ -93,15 +87,6 @@ def activation(arr: Column, act: str) -> Column:
     raise ValueError(f"unknown activation {act!r}")
 
 
-def softmax(arr: str | Column) -> Column:
-    """exp(s - max s) / sum exp(s - max s) per row."""
-    a = _c(arr)
-    m = F.array_max(a)
-    e = F.transform(a, lambda s: F.exp(s - m))
-    t = total(e)
-    return F.transform(e, lambda v: v / t)
-
-
 def first_argmax(arr: str | Column) -> Column:
     """0-based position of the first maximum (null for an empty or null array)."""
     a = _c(arr)
@@ -112,13 +97,6 @@ def soft_absolute(u: Column) -> Column:
     return F.sqrt(F.lit(1e-8) + u * u)
 
 
-def scale_unit_interval(arr: str | Column, eps: float = 1e-8) -> Column:
-    a = _c(arr)
-    lo = F.array_min(a)
-    hi = F.array_max(a)
-    return F.transform(a, lambda x: (x - lo) / (hi - lo + F.lit(eps)))
-
-
 def pick(arr: str | Column, positions: Sequence[int]) -> Column:
     """Elements at the given 0-based positions, in list order, repeats allowed."""
     a = _c(arr)

@@ -28,27 +28,44 @@ SIDE = 8
 # ---------------------------------------------------------------- row transforms
 
 def row_normalize(df: DataFrame, col: str = "pixels") -> DataFrame:
-    return df.select("sample_id", A.unit(col).alias("features"))
+    staged = df.select("sample_id", col, A.norm(col).alias("_n"))
+    return staged.select(
+        "sample_id",
+        F.when(F.col("_n") == 0, F.col(col)).otherwise(F.transform(col, lambda v: v / F.col("_n"))).alias("features"),
+    )
 
 
 def scale_unit_interval(df: DataFrame, eps: float = 1e-8, col: str = "pixels") -> DataFrame:
-    return df.select("sample_id", A.scale_unit_interval(col, eps).alias("features"))
+    staged = df.select("sample_id", col, F.array_min(col).alias("_lo"), F.array_max(col).alias("_hi"))
+    return staged.select(
+        "sample_id",
+        F.transform(col, lambda v: (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(eps))).alias("features"),
+    )
 
 
-def contrast_normalize_expr(x: Column, remove_mean: bool = True, beta: float = 10.0, hard_beta: bool = True) -> Column:
-    """xc / sqrt(d) with xc = x minus its mean (optional), d = max(|xc|^2, beta) or |xc|^2 + beta.
+def contrast_normalize_cols(df: DataFrame, col: str, out: str, remove_mean: bool = True, beta: float = 10.0,
+                            hard_beta: bool = True, keep: Sequence[str] = ("sample_id",)) -> DataFrame:
+    """Add ``out`` = xc / sqrt(d): xc = x minus its mean (optional), d = max(|xc|^2, beta) or |xc|^2 + beta.
 
-    d = 0 (beta 0 and a constant image) gives null rather than a division by zero.
+    Per-row scalars are separate columns so each is computed once per row. d = 0
+    (beta 0 and a constant image) gives null rather than a division by zero.
     """
-    xc = A.sub_scalar(x, A.mean(x)) if remove_mean else x
-    l2 = A.sq_norm(xc)
+    if remove_mean:
+        step = df.select(*keep, col, A.mean(col).alias("_m"))
+        step = step.select(*keep, F.transform(col, lambda v: v - F.col("_m")).alias("_xc"))
+    else:
+        step = df.select(*keep, F.col(col).alias("_xc"))
+    l2 = A.sq_norm("_xc")
     d = F.greatest(l2, F.lit(float(beta))) if hard_beta else l2 + F.lit(float(beta))
-    return F.when(d > 0, F.transform(xc, lambda v: v / F.sqrt(d)))
+    step = step.select(*keep, "_xc", d.alias("_d"))
+    return step.select(
+        *keep, F.when(F.col("_d") > 0, F.transform("_xc", lambda v: v / F.sqrt(F.col("_d")))).alias(out)
+    )
 
 
 def contrast_normalize(df: DataFrame, remove_mean: bool = True, beta: float = 10.0, hard_beta: bool = True,
                        col: str = "pixels") -> DataFrame:
-    return df.select("sample_id", contrast_normalize_expr(F.col(col), remove_mean, beta, hard_beta).alias("features"))
+    return contrast_normalize_cols(df, col, "features", remove_mean, beta, hard_beta)
 
 
 def normalize_image01(df: DataFrame, col: str = "pixels") -> DataFrame:
@@ -58,7 +75,8 @@ def normalize_image01(df: DataFrame, col: str = "pixels") -> DataFrame:
     partial-aggregated pass.
     """
     rest = [c for c in df.columns if c not in ("sample_id", col)]
-    centred = df.select("sample_id", A.sub_scalar(col, A.mean(col)).alias("x0"), *rest)
+    means = df.select("sample_id", col, *rest, A.mean(col).alias("_m"))
+    centred = means.select("sample_id", F.transform(col, lambda v: v - F.col("_m")).alias("x0"), *rest)
     stats = centred.agg(
         F.sum(A.total("x0")).alias("s1"), F.sum(A.sq_norm("x0")).alias("s2"), F.sum(F.size("x0")).alias("m")
     ).first()
@@ -84,21 +102,35 @@ def center_distances(df: DataFrame, centers: Sequence[Sequence[float]], col: str
     )
 
 
-def soft_threshold_expr(x: Column, centers: Sequence[Sequence[float]], thr: float = 0.0,
-                        normalized: bool = False) -> Column:
-    units = []
+def unit_rows(df: DataFrame, col: str, out: str, keep: Sequence[str] = ("sample_id",)) -> DataFrame:
+    """Add ``out`` = the row scaled to unit length (zero rows stay zero), norm computed once per row."""
+    staged = df.select(*keep, col, A.norm(col).alias("_n"))
+    return staged.select(
+        *keep, F.when(F.col("_n") == 0, F.col(col)).otherwise(F.transform(col, lambda v: v / F.col("_n"))).alias(out)
+    )
+
+
+def unit_centers(centers: Sequence[Sequence[float]]) -> list[list[float]]:
+    out = []
     for c in centers:
         n = math.sqrt(sum(v * v for v in c))
-        units.append([v / n for v in c] if n > 0 else list(c))
-    ux = A.unit(x)
-    sims = F.transform(A.lit_matrix(units), lambda w: A.dot(ux, w))
-    cut = F.transform(sims, lambda s: F.when(s < F.lit(float(thr)), F.lit(0.0)).otherwise(s))
-    return A.unit(cut) if normalized else cut
+        out.append([v / n for v in c] if n > 0 else [float(v) for v in c])
+    return out
+
+
+def soft_threshold_cols(df: DataFrame, col: str, out: str, centers: Sequence[Sequence[float]], thr: float = 0.0,
+                        normalized: bool = False, keep: Sequence[str] = ("sample_id",)) -> DataFrame:
+    ux = unit_rows(df, col, "_ux", keep)
+    sims = F.transform(A.lit_matrix(unit_centers(centers)), lambda w: A.dot("_ux", w))
+    cut = ux.select(*keep, F.transform(sims, lambda v: F.when(v < F.lit(float(thr)), F.lit(0.0)).otherwise(v)).alias("_s"))
+    if normalized:
+        return unit_rows(cut, "_s", out, keep)
+    return cut.withColumnRenamed("_s", out)
 
 
 def soft_threshold(df: DataFrame, centers: Sequence[Sequence[float]], thr: float = 0.0, normalized: bool = False,
                    col: str = "pixels") -> DataFrame:
-    return df.select("sample_id", soft_threshold_expr(F.col(col), centers, thr, normalized).alias("features"))
+    return soft_threshold_cols(df, col, "features", centers, thr, normalized)
 
 
 def distance_means(df: DataFrame, centers: Sequence[Sequence[float]], col: str = "pixels") -> list[float]:
@@ -127,24 +159,31 @@ def hidden_layer(df: DataFrame, weights, bias, act: str = "tanh", col: str = "pi
 
 
 def mlp_scores(df: DataFrame, hidden_w, hidden_b, out_w, out_b, col: str = "pixels") -> DataFrame:
-    h = A.activation(A.affine(col, hidden_w, hidden_b), "tanh")
-    scored = df.select("sample_id", A.affine(h, out_w, out_b).alias("scores"))
-    return scored.select(
-        "sample_id", "scores", A.first_argmax("scores").alias("predicted"), A.softmax("scores").alias("proba")
-    )
+    h = df.select("sample_id", A.activation(A.affine(col, hidden_w, hidden_b), "tanh").alias("_h"))
+    scored = h.select("sample_id", A.affine("_h", out_w, out_b).alias("scores"))
+    return softmax_cols(scored.select("sample_id", "scores", A.first_argmax("scores").alias("predicted")),
+                        "scores", "proba", keep=("sample_id", "scores", "predicted"))
+
+
+def softmax_cols(df: DataFrame, col: str, out: str, keep: Sequence[str]) -> DataFrame:
+    """Add ``out`` = exp(s - max s) / sum exp(s - max s), with the max and the sum computed once per row."""
+    step = df.select(*keep, F.array_max(col).alias("_mx"))
+    step = step.select(*keep, F.transform(col, lambda v: F.exp(v - F.col("_mx"))).alias("_e"))
+    step = step.select(*keep, "_e", A.total("_e").alias("_t"))
+    return step.select(*keep, F.transform("_e", lambda v: v / F.col("_t")).alias(out))
 
 
 def hinge_cost(df: DataFrame, hidden_w, hidden_b, out_w, out_b, group: str = "dataset",
                col: str = "pixels") -> DataFrame:
     """Per group: sum over classes of the mean of max(0, 1 - t_c s_c), t_c = +1 for the row's class."""
-    h = A.activation(A.affine(col, hidden_w, hidden_b), "tanh")
-    s = A.affine(h, out_w, out_b)
+    staged = df.select(group, "label", A.activation(A.affine(col, hidden_w, hidden_b), "tanh").alias("_h"))
+    s = A.affine("_h", out_w, out_b)
     classes = F.sequence(F.lit(0), F.lit(len(out_w) - 1))
     hinge = F.zip_with(
         s, classes,
         lambda sc, c: F.greatest(F.lit(0.0), F.lit(1.0) - F.when(c == F.col("label"), 1.0).otherwise(-1.0) * sc),
     )
-    return df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg(A.total(hinge)).alias("cost"))
+    return staged.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg(A.total(hinge)).alias("cost"))
 
 
 # ---------------------------------------------------------------- image geometry
@@ -172,19 +211,35 @@ def patch_positions(r: int, c: int, size: int, side: int = SIDE) -> list[int]:
 
 def filterbank_ncc(df: DataFrame, filters: Sequence[Sequence[float]], remove_mean: bool = True, beta: float = 1e-8,
                    hard_beta: bool = True, shift: float = 0.0, size: int = 5, col: str = "pixels") -> DataFrame:
-    """Normalised cross-correlation of each valid size x size patch with each filter."""
+    """Normalised cross-correlation of each valid size x size patch with each filter.
+
+    Per patch only three scalars are needed: its mean m, and 1/sqrt(d) with d
+    the regularised squared length of the centred patch. Then
+    sum((q - m) * f) = q.f - m * sum(f), so every (patch, filter) value is one
+    dot product, and the scalars are computed once per patch.
+    """
     n = SIDE - size + 1
-    patches = F.array(*[
-        contrast_normalize_expr(A.pick(col, patch_positions(r, c, size)), remove_mean, beta, hard_beta)
-        for r in range(n) for c in range(n)
-    ])
+    patches = F.array(*[A.pick(col, patch_positions(r, c, size)) for r in range(n) for c in range(n)])
+    step = df.select("sample_id", patches.alias("_p"))
+    if remove_mean:
+        step = step.select("sample_id", "_p", F.transform("_p", lambda q: A.mean(q)).alias("_m"))
+        ssq = F.zip_with("_p", "_m", lambda q, m: F.aggregate(q, F.lit(0.0), lambda acc, v: acc + (v - m) * (v - m)))
+    else:
+        step = step.select("sample_id", "_p", F.transform("_p", lambda q: F.lit(0.0)).alias("_m"))
+        ssq = F.transform("_p", lambda q: A.sq_norm(q))
+    d = F.transform(ssq, lambda v: F.greatest(v, F.lit(float(beta)))) if hard_beta else F.transform(
+        ssq, lambda v: v + F.lit(float(beta)))
+    step = step.select("sample_id", "_p", "_m", F.transform(d, lambda v: F.when(v > 0, F.lit(1.0) / F.sqrt(v))).alias("_inv"))
     per_filter = F.transform(
         A.lit_matrix(filters),
-        lambda f: F.transform(F.col("_q"), lambda q: A.dot(q, f) - F.lit(float(shift))),
+        lambda f: F.zip_with(
+            F.zip_with("_p", "_m", lambda q, m: A.dot(q, f) - m * A.total(f)), F.col("_inv"),
+            lambda num, inv: num * inv - F.lit(float(shift)),
+        ),
+    )
+    return step.select("sample_id", F.posexplode(per_filter).alias("filter", "values")).withColumn(
+        "filter", F.col("filter").cast("int")
     )
-    return df.select("sample_id", patches.alias("_q")).select(
-        "sample_id", F.posexplode(per_filter).alias("filter", "values")
-    ).withColumn("filter", F.col("filter").cast("int"))
 
 
 def conv_pool_layer(df: DataFrame, filters: Sequence[Sequence[float]], biases: Sequence[float | None],
@@ -252,7 +307,8 @@ def centred_rows(df: DataFrame, col: str, center: str) -> tuple[DataFrame, np.nd
     """Rows as ``v`` centred by 'row' (own mean), or with position means to subtract for 'column'."""
     src = df.select(F.col(col).alias("v"))
     if center == "row":
-        return src.select(A.sub_scalar("v", A.mean("v")).alias("v")), None
+        staged = src.select("v", A.mean("v").alias("_m"))
+        return staged.select(F.transform("v", lambda x: x - F.col("_m")).alias("v")), None
     if center == "column":
         dim = src.agg(F.max(F.size("v")).alias("d")).first()["d"] or 0
         row = src.agg(*[F.avg(F.get(F.col("v"), F.lit(i))).alias(f"m{i}") for i in range(dim)]).first()

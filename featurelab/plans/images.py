@@ -209,11 +209,10 @@ def nearest_samples(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     w, _, ids = collect_bank(spark, base, CENTERS)
     queries = [(fid, vec) for fid, vec in zip(ids, w) if any(v != 0 for v in vec)]
     images = usable_images(spark, base).where(A.sq_norm("pixels") > 0)
-    qn = [[v / sum(x * x for x in vec) ** 0.5 for v in vec] for _, vec in queries]
-    ux = A.unit("pixels")
-    sims = F.transform(A.lit_matrix(qn), lambda q: A.dot(ux, q))
+    ux = I.unit_rows(images, "pixels", "_ux")
+    sims = F.transform(A.lit_matrix(I.unit_centers([vec for _, vec in queries])), lambda q: A.dot("_ux", q))
     qids = F.array(*[F.lit(fid).cast("long") for fid, _ in queries])
-    scored = images.select(
+    scored = ux.select(
         "sample_id", F.explode(F.arrays_zip(qids.alias("filter_id"), sims.alias("cosine"))).alias("z")
     ).select("z.filter_id", "sample_id", "z.cosine")
     return I.top_k_by_query(scored, "filter_id", "sample_id", "cosine", k).select(

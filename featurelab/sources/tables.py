@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the default parallelism before CPU-heavy row work.
+
+    A large input already has many splits and is returned unchanged (no
+    shuffle); a small file that scans as one split is redistributed so every
+    core takes part.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def complete_array(col: str | Column, size: int) -> Column:
     """True when the array has exactly ``size`` elements and none is null."""
     c = F.col(col) if isinstance(col, str) else col
@@ -27,13 +40,13 @@ def complete_array(col: str | Column, size: int) -> Column:
 def usable_images(spark: SparkSession, base: str, *extra: str) -> DataFrame:
     """glyph_samples rows with exactly 64 non-null pixels: (sample_id, pixels, *extra)."""
     df = read_table(spark, base, "glyph_samples")
-    return df.where(complete_array("pixels", IMAGE_SIZE)).select("sample_id", "pixels", *extra)
+    return spread(df.where(complete_array("pixels", IMAGE_SIZE)).select("sample_id", "pixels", *extra))
 
 
 def labelled_images(spark: SparkSession, base: str, *extra: str) -> DataFrame:
     """Usable images that also carry a label: (sample_id, pixels, label, *extra)."""
     df = read_table(spark, base, "glyph_samples")
-    return (
+    return spread(
         df.where(complete_array("pixels", IMAGE_SIZE) & F.col("label").isNotNull())
         .select("sample_id", "pixels", "label", *extra)
     )

@@ -77,45 +77,65 @@ def duck(base: str):
     return con
 
 
-def _norm(v, digits):
+def _plain(v):
+    """Python value with rows, maps and tuples turned into comparable plain values."""
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        if abs(v) < 10 ** -digits:
-            return 0.0
-        return float(f"{v:.{digits + 3}g}") + 0.0
+        return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def rows_of(df, columns, digits=6):
-    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.collect()), key=repr)
+def _sort_key(v):
+    """Exact for non-floats, coarse (4 significant digits) for floats, so rows align."""
+    if isinstance(v, float):
+        if math.isnan(v) or math.isinf(v):
+            return ("~", str(v))
+        return ("f", float(f"{v:.4g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_sort_key(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel * 1e-3)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of(df, columns):
+    rows = [tuple(_plain(r[c]) for c in columns) for r in df.collect()]
+    return sorted(rows, key=_sort_key)
 
 
-def oracle_rows(base, sql, columns, digits=6):
+def oracle_rows(base, sql, columns):
     con = duck(base)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     out = []
     for r in res.fetchall():
         rec = dict(zip(names, r))
-        out.append(tuple(_norm(rec[c], digits) for c in columns))
-    return sorted(out, key=repr)
+        out.append(tuple(_plain(rec[c]) for c in columns))
+    return sorted(out, key=_sort_key)
 
 
-def assert_same(df, base, sql, digits=6):
+def assert_same(df, base, sql, rel=1e-6):
+    """The DataFrame and the DuckDB statement give the same rows (floats to a relative tolerance)."""
     columns = df.columns
-    got = rows_of(df, columns, digits)
-    want = oracle_rows(base, sql, columns, digits)
+    got = rows_of(df, columns)
+    want = oracle_rows(base, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

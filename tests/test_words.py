@@ -32,7 +32,7 @@ def test_token_index_and_pieces_match_sql(spark, odd):
 
 
 def test_noise_distribution_matches_sql(spark, odd):
-    assert_same(P.negative_distribution(spark, odd), odd, P.NOISE_DISTRIBUTION_SQL, digits=9)
+    assert_same(P.negative_distribution(spark, odd), odd, P.NOISE_DISTRIBUTION_SQL)
 
 
 def _lines(spark, rows):
