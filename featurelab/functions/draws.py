@@ -7,7 +7,7 @@ and it is a JVM expression inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MASK53 = (1 << 53) - 1
@@ -31,3 +31,34 @@ def randint(n: Column | int, seed: int, *keys) -> Column:
     """Uniform integer in 0..n-1 (n may be a column)."""
     n = F.lit(int(n)) if isinstance(n, int) else n
     return F.floor(uniform(seed, *keys) * n).cast("long")
+
+
+def smallest_by_hash(df: DataFrame, group: str, m: int, seed: int, key: str = "sample_id") -> DataFrame:
+    """The m rows of every group with the smallest seeded draw of ``key`` (all rows of smaller groups), ranked as _r.
+
+    Ranking a whole group with a window would shuffle and sort every row of it
+    (and a hot group in one task). Instead each group keeps only rows whose draw
+    falls under a threshold expected to pass a few more than m rows, which is a
+    filter next to the scan; the window then ranks that small remainder. The m
+    smallest draws always pass the threshold, so the result is exactly the
+    full ranking's first m; a group that happens to keep fewer than m rows is
+    ranked again without the threshold.
+    """
+    counts = df.groupBy(group).agg(F.count("*").alias("_n"))
+    keep = float(m + 10.0 * m ** 0.5 + 20.0)
+    u = uniform(seed, key)
+    scored = df.join(counts, group).withColumn("_u", u)
+    w = Window.partitionBy(group).orderBy("_u", key)
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m)
+
+    first = ranked(scored.where(F.col("_u") < F.lit(keep) / F.col("_n")))
+    got = first.groupBy(group).agg(F.count("*").alias("_got"))
+    short = counts.join(got, group, "left").where(
+        F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_n"), F.lit(m))
+    ).select(group)
+    if short.limit(1).count() == 0:
+        return first.drop("_n", "_u")
+    again = ranked(scored.join(short, group))
+    return first.join(short, group, "left_anti").unionByName(again).drop("_n", "_u")

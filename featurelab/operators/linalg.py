@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import arrays as A
@@ -126,30 +126,53 @@ def kernel_matrix(x: np.ndarray, y: np.ndarray, kernel: str, gamma: float, degre
     raise ValueError(f"unknown kernel {kernel!r}")
 
 
-def nystroem(images: DataFrame, m: int, kernel: str = "rbf", gamma: float = 1.0 / 64, degree: int = 3,
-             coef0: float = 1.0, seed: int = 0, group: str = "dataset") -> DataFrame:
-    """Nystroem features per group: k(x, landmarks) K_mm^(-1/2), landmarks = m distinct rows drawn by seeded hash."""
-    spark = images.sparkSession
-    w = Window.partitionBy(group).orderBy(draws.hash64(seed, "sample_id"), "sample_id")
-    picked = images.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m)
-    n_sets = picked.select(group).distinct().count()
-    if n_sets * m * (m + 64) > 50_000_000:
-        raise ValueError("landmark tables too large to broadcast")
-    maps = nystroem_maps(picked.select(group, "_r", "pixels").toPandas(), kernel, gamma, degree, coef0)
-    bc = spark.sparkContext.broadcast(maps)
+MAX_BROADCAST_VALUES = 20_000_000
 
+
+def _nystroem_batch(maps, group: str, kernel: str, gamma: float, degree: int, coef0: float):
     def run(batches):
         for pdf in batches:
             out = []
             for name, grp in pdf.groupby(group):
-                L, N = bc.value[name]
+                lm, norm = maps.value[name]
                 x = np.stack(grp["pixels"].to_numpy()).astype("float64")
-                feats = kernel_matrix(x, L, kernel, gamma, degree, coef0) @ N
+                feats = kernel_matrix(x, lm, kernel, gamma, degree, coef0) @ norm
                 out.append(pd.DataFrame({group: grp[group].to_numpy(), "sample_id": grp["sample_id"].to_numpy(),
                                          "features": list(feats)}))
             if out:
                 yield pd.concat(out, ignore_index=True)
+    return run
+
 
-    return images.select(group, "sample_id", "pixels").mapInPandas(
-        run, f"{group} string, sample_id long, features array<double>"
-    )
+def nystroem(images: DataFrame, m: int, kernel: str = "rbf", gamma: float = 1.0 / 64, degree: int = 3,
+             coef0: float = 1.0, seed: int = 0, group: str = "dataset") -> DataFrame:
+    """Nystroem features per group: k(x, landmarks) K_mm^(-1/2), landmarks = m distinct rows drawn by seeded hash.
+
+    The landmark maps (m x 64 landmarks and an m x m normaliser per group) are
+    broadcast to the tasks. When all groups' maps together exceed the broadcast
+    budget, the groups are taken in chunks that fit, each chunk scanning only
+    its own groups, and the chunk results are unioned.
+    """
+    spark = images.sparkSession
+    picked = draws.smallest_by_hash(images.select(group, "sample_id", "pixels"), group, m, seed)
+    per_group = m * (m + 64)
+    if per_group > MAX_BROADCAST_VALUES:
+        raise ValueError(f"{m} landmarks give a map larger than the broadcast budget")
+    names = [r[group] for r in picked.select(group).distinct().orderBy(group).collect()]
+    if not names:
+        return spark.createDataFrame([], f"{group} string, sample_id long, features array<double>")
+    chunk = max(1, MAX_BROADCAST_VALUES // per_group)
+    parts = []
+    for start in range(0, len(names), chunk):
+        chosen = names[start:start + chunk]
+        rows = picked.where(F.col(group).isin(chosen)) if len(names) > chunk else picked
+        maps = spark.sparkContext.broadcast(
+            nystroem_maps(rows.select(group, "_r", "pixels").toPandas(), kernel, gamma, degree, coef0))
+        src = images.where(F.col(group).isin(chosen)) if len(names) > chunk else images
+        parts.append(src.select(group, "sample_id", "pixels").mapInPandas(
+            _nystroem_batch(maps, group, kernel, gamma, degree, coef0),
+            f"{group} string, sample_id long, features array<double>"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
