@@ -249,3 +249,17 @@ def net_validation_errors(pdf: pd.DataFrame, theta: np.ndarray, payload) -> np.n
     _, p = net_forward(matrix(val, col), layers, act)
     wrong = (p.argmax(axis=1) != val["label"].to_numpy()).sum()
     return np.array([float(wrong), float(len(val))])
+
+
+def softmax_regression_sums(pdf: pd.DataFrame, payload) -> np.ndarray:
+    """[rows, NLL sum, correct, gW, gb] of a linear softmax classifier on one batch (unscaled sums)."""
+    theta, d, classes, col = payload
+    w, b = unpack(theta, [(d, classes), (classes,)])
+    x = matrix(pdf, col)
+    y = pdf["label"].to_numpy().astype("int64")
+    p = softmax(x @ w + b)
+    nll = -np.log(np.clip(p[np.arange(len(x)), y], LOG_EPS, None)).sum()
+    correct = float((p.argmax(axis=1) == y).sum())
+    delta = p.copy()
+    delta[np.arange(len(x)), y] -= 1.0
+    return np.concatenate([[len(x), nll, correct], (x.T @ delta).ravel(), delta.sum(axis=0)])

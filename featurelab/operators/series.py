@@ -46,13 +46,8 @@ def parse_value(text: Column) -> Column:
     return F.when(t.rlike(_NUMBER), t.cast("double"))
 
 
-def ingest(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) from raw observations.
-
-    clean: one row per (series_name, period), the latest loaded_at winning
-    (ties: larger obs_id). quarantine: rows whose period or value does not
-    parse, with a reason.
-    """
+def classify(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows with parsed period and value, quarantine rows with a reason) of raw observations."""
     parsed = obs.select(
         "obs_id", "series_name", "period_text", "value_text", "unit", "loaded_at",
         parse_month(F.col("period_text")).alias("period"), parse_value(F.col("value_text")).alias("value"),
@@ -65,11 +60,26 @@ def ingest(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "obs_id", "series_name", "period_text", "value_text", "unit", "loaded_at", reason.alias("reason")
     )
     good = parsed.where(F.col("period").isNotNull() & F.col("value").isNotNull())
-    best = F.max_by(F.struct("value", "unit", "obs_id"), F.struct("loaded_at", "obs_id"))
-    clean = good.groupBy("series_name", "period").agg(best.alias("w")).select(
-        "series_name", "period", "w.value", "w.unit", "w.obs_id"
+    return good, quarantine
+
+
+def latest_per_month(good: DataFrame) -> DataFrame:
+    """One row per (series_name, period): the latest loaded_at wins (ties: larger obs_id); keeps loaded_at."""
+    best = F.max_by(F.struct("value", "unit", "obs_id", "loaded_at"), F.struct("loaded_at", "obs_id"))
+    return good.groupBy("series_name", "period").agg(best.alias("w")).select(
+        "series_name", "period", "w.value", "w.unit", "w.obs_id", "w.loaded_at"
     )
-    return clean, quarantine
+
+
+def ingest(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) from raw observations.
+
+    clean: one row per (series_name, period), the latest loaded_at winning
+    (ties: larger obs_id). quarantine: rows whose period or value does not
+    parse, with a reason.
+    """
+    good, quarantine = classify(obs)
+    return latest_per_month(good).drop("loaded_at"), quarantine
 
 
 def month_index(period: Column) -> Column:

@@ -114,6 +114,8 @@ vocab AS (
 
 WORD_STREAM_SQL = "WITH " + _TOKENS_CTE + "\nSELECT line_id, sent_id, pos, word FROM toks"
 
+WORD_COUNTS_SQL = "WITH " + _TOKENS_CTE + "\nSELECT word, count(*) AS cn FROM toks GROUP BY word"
+
 VOCABULARY_SQL = "WITH " + _VOCAB_CTE + "\nSELECT idx, word, cn FROM vocab"
 
 TOKEN_INDEX_SQL = "WITH " + _VOCAB_CTE + r"""

@@ -1,0 +1,84 @@
+"""Exactly-once merges of a file stream into versioned tables.
+
+A job reads newly arrived Parquet files of a folder as a stream
+(``maxFilesPerTrigger`` files per micro-batch, in arrival order) and merges each
+micro-batch into tables kept below a state folder. Progress is the streaming
+checkpoint (``<state>/_progress``); every table a batch produces is written as
+version ``v=<batch id>`` in overwrite mode, and the version is recorded in
+``<state>/_versions`` only after all its tables are written. A batch that runs
+again after a failure or restart therefore rewrites the same version from the
+same input and the same earlier version, so nothing is applied twice, and
+readers only ever see recorded versions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTables:
+    """Tables below ``root`` stored as one folder per committed micro-batch version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_versions")
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest recorded version (below ``before`` when given), or None."""
+        versions = self._versions()
+        if versions is None:
+            return None
+        if before is not None:
+            versions = versions.where(F.col("v") < before)
+        return versions.agg(F.max("v").alias("v")).first()["v"]
+
+    def read(self, name: str, version: int | None) -> DataFrame | None:
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
+
+    def write(self, name: str, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/v={version}")
+
+    def commit(self, version: int) -> None:
+        self.spark.createDataFrame([(int(version),)], "v long").write.mode("append").parquet(f"{self.root}/_versions")
+
+
+def run_available(spark: SparkSession, source_dir: str, state_dir: str,
+                  on_batch: Callable[[DataFrame, int], None], schema: StructType | None = None,
+                  max_files: int = 1) -> None:
+    """Process every file now in ``source_dir`` not yet processed, ``max_files`` per micro-batch, then stop.
+
+    The checkpoint makes a later call continue where this one stopped.
+    """
+    if schema is None:
+        schema = spark.read.parquet(source_dir).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    query = (
+        stream.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", f"{state_dir.rstrip('/')}/_progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream stopped with an error: {query.exception()}")
+
+
+def bucket_of(*cols: str, buckets: int) -> F.Column:
+    """A stable bucket number of the key columns, used to partition state so merges read only touched buckets."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
