@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..operators import seasonal
 from ..operators import series as S
 from ..sources.tables import read_table
 
@@ -76,6 +77,11 @@ def series_decompose(spark: SparkSession, base: str) -> DataFrame:
     return S.decompose(clean_series(spark, base))
 
 
+def series_stl(spark: SparkSession, base: str, period: int = 12, inner: int = 2) -> DataFrame:
+    """Trend, seasonal and remainder of each clean series by loess with a periodic seasonal window."""
+    return seasonal.stl(clean_series(spark, base), period, inner)
+
+
 def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Quality of the same-month-last-year forecast per series."""
     return S.seasonal_naive_metrics(clean_series(spark, base))

@@ -70,3 +70,36 @@ def test_decompose_recovers_planted_season(spark):
         if r.trend is not None:
             assert abs(r.remainder) < 1e-9
     assert sum(1 for r in out if r.trend is None) == 12
+
+
+def test_stl_recovers_trend_and_season(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from featurelab.operators import seasonal
+
+    # made-up series: straight trend plus a fixed monthly pattern, with two months missing
+    months = [dt.date(2000 + k // 12, k % 12 + 1, 1) for k in range(72)]
+    pattern = np.sin(np.arange(12) * np.pi / 6) * 5
+    values = [10 + 0.5 * k + pattern[k % 12] for k in range(72)]
+    rows = [("made_up", d, float(v)) for k, (d, v) in enumerate(zip(months, values)) if k not in (30, 31)]
+    clean = spark.createDataFrame(rows, "series_name string, period date, value double")
+    out = sorted(seasonal.stl(clean, inner=10).collect(), key=lambda r: r["period"])
+    assert len(out) == 70
+    for r in out:
+        assert abs(r["value"] - r["trend"] - r["seasonal"] - r["remainder"]) < 1e-9
+    mid = out[12:-12]
+    assert max(abs(r["remainder"]) for r in mid) < 0.2
+    k = {r["period"]: r for r in out}
+    jan = [k[d]["seasonal"] for d in months if d.month == 1 and d in k]
+    assert max(jan) - min(jan) < 1e-6
+
+
+def test_stl_on_tables_adds_up(spark, small):
+    from featurelab.plans import series as P
+
+    out = P.series_stl(spark, small).collect()
+    assert out
+    assert all(abs(r["value"] - r["trend"] - r["seasonal"] - r["remainder"]) < 1e-6 for r in out)
+    assert len({(r["series_name"], r["period"]) for r in out}) == len(out)
