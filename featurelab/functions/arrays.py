@@ -2,7 +2,10 @@
 
 A scalar that depends on the whole row (a mean, a norm, a maximum) must not be
 written inside a ``transform`` lambda: Spark would evaluate it once per
-element. Operators compute such scalars as their own column first.
+element. A column of its own is not enough either, because the optimizer
+merges adjacent projections and pushes filters through them, putting the
+scalar's expression back inside the lambda. ``let`` binds such a value to a
+lambda variable, which every use reads without evaluating it again.
 
 Vectors are ``ARRAY<DOUBLE>`` columns. Everything here is built from Spark's
 higher-order functions (``transform``, ``zip_with``, ``aggregate``), so it runs
@@ -30,6 +33,23 @@ def lit_matrix(rows: Sequence[Sequence[float]]) -> Column:
     return F.array(*[lit_vector(r) for r in rows]).cast("array<array<double>>")
 
 
+def let(value: Column, body) -> Column:
+    """body(v) with v = ``value`` evaluated once per row (a one-element ``aggregate`` whose start is the value)."""
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
+
+
+def centred(a: str | Column) -> Column:
+    """The array minus its own mean, the mean computed once per row."""
+    arr = _c(a)
+    return let(mean(arr), lambda m: F.transform(arr, lambda x: x - m))
+
+
+def divided(a: str | Column, s: Column) -> Column:
+    """The array divided by a per-row scalar computed once."""
+    arr = _c(a)
+    return let(s, lambda v: F.transform(arr, lambda x: x / v))
+
+
 def total(arr: str | Column) -> Column:
     """Sum of the elements (0 for an empty array)."""
     return F.aggregate(_c(arr), F.lit(0.0), lambda acc, x: acc + x)

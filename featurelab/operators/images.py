@@ -36,11 +36,9 @@ def row_normalize(df: DataFrame, col: str = "pixels") -> DataFrame:
 
 
 def scale_unit_interval(df: DataFrame, eps: float = 1e-8, col: str = "pixels") -> DataFrame:
-    staged = df.select("sample_id", col, F.array_min(col).alias("_lo"), F.array_max(col).alias("_hi"))
-    return staged.select(
-        "sample_id",
-        F.transform(col, lambda v: (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(eps))).alias("features"),
-    )
+    bounds = F.struct(F.array_min(col).alias("lo"), (F.array_max(col) - F.array_min(col) + F.lit(eps)).alias("w"))
+    scaled = A.let(bounds, lambda b: F.transform(col, lambda v: (v - b["lo"]) / b["w"]))
+    return df.select("sample_id", scaled.alias("features"))
 
 
 def contrast_normalize_cols(df: DataFrame, col: str, out: str, remove_mean: bool = True, beta: float = 10.0,
@@ -50,17 +48,14 @@ def contrast_normalize_cols(df: DataFrame, col: str, out: str, remove_mean: bool
     Per-row scalars are separate columns so each is computed once per row. d = 0
     (beta 0 and a constant image) gives null rather than a division by zero.
     """
-    if remove_mean:
-        step = df.select(*keep, col, A.mean(col).alias("_m"))
-        step = step.select(*keep, F.transform(col, lambda v: v - F.col("_m")).alias("_xc"))
-    else:
-        step = df.select(*keep, F.col(col).alias("_xc"))
-    l2 = A.sq_norm("_xc")
-    d = F.greatest(l2, F.lit(float(beta))) if hard_beta else l2 + F.lit(float(beta))
-    step = step.select(*keep, "_xc", d.alias("_d"))
-    return step.select(
-        *keep, F.when(F.col("_d") > 0, F.transform("_xc", lambda v: v / F.sqrt(F.col("_d")))).alias(out)
-    )
+    xc = A.centred(col) if remove_mean else F.col(col)
+
+    def scaled(x: Column) -> Column:
+        l2 = A.sq_norm(x)
+        d = F.greatest(l2, F.lit(float(beta))) if hard_beta else l2 + F.lit(float(beta))
+        return A.let(d, lambda dv: F.when(dv > 0, F.transform(x, lambda v: v / F.sqrt(dv))))
+
+    return df.select(*keep, A.let(xc, scaled).alias(out))
 
 
 def contrast_normalize(df: DataFrame, remove_mean: bool = True, beta: float = 10.0, hard_beta: bool = True,
@@ -75,8 +70,7 @@ def normalize_image01(df: DataFrame, col: str = "pixels") -> DataFrame:
     partial-aggregated pass.
     """
     rest = [c for c in df.columns if c not in ("sample_id", col)]
-    means = df.select("sample_id", col, *rest, A.mean(col).alias("_m"))
-    centred = means.select("sample_id", F.transform(col, lambda v: v - F.col("_m")).alias("x0"), *rest)
+    centred = df.select("sample_id", A.centred(col).alias("x0"), *rest)
     stats = centred.agg(
         F.sum(A.total("x0")).alias("s1"), F.sum(A.sq_norm("x0")).alias("s2"), F.sum(F.size("x0")).alias("m")
     ).first()
@@ -104,10 +98,9 @@ def center_distances(df: DataFrame, centers: Sequence[Sequence[float]], col: str
 
 def unit_rows(df: DataFrame, col: str, out: str, keep: Sequence[str] = ("sample_id",)) -> DataFrame:
     """Add ``out`` = the row scaled to unit length (zero rows stay zero), norm computed once per row."""
-    staged = df.select(*keep, col, A.norm(col).alias("_n"))
-    return staged.select(
-        *keep, F.when(F.col("_n") == 0, F.col(col)).otherwise(F.transform(col, lambda v: v / F.col("_n"))).alias(out)
-    )
+    c = F.col(col)
+    unit = A.let(A.norm(c), lambda n: F.when(n == 0, c).otherwise(F.transform(c, lambda v: v / n)))
+    return df.select(*keep, unit.alias(out))
 
 
 def unit_centers(centers: Sequence[Sequence[float]]) -> list[list[float]]:
@@ -167,10 +160,9 @@ def mlp_scores(df: DataFrame, hidden_w, hidden_b, out_w, out_b, col: str = "pixe
 
 def softmax_cols(df: DataFrame, col: str, out: str, keep: Sequence[str]) -> DataFrame:
     """Add ``out`` = exp(s - max s) / sum exp(s - max s), with the max and the sum computed once per row."""
-    step = df.select(*keep, F.array_max(col).alias("_mx"))
-    step = step.select(*keep, F.transform(col, lambda v: F.exp(v - F.col("_mx"))).alias("_e"))
-    step = step.select(*keep, "_e", A.total("_e").alias("_t"))
-    return step.select(*keep, F.transform("_e", lambda v: v / F.col("_t")).alias(out))
+    c = F.col(col)
+    e = A.let(F.array_max(c), lambda mx: F.transform(c, lambda v: F.exp(v - mx)))
+    return df.select(*keep, A.let(e, lambda ev: A.divided(ev, A.total(ev))).alias(out))
 
 
 def hinge_cost(df: DataFrame, hidden_w, hidden_b, out_w, out_b, group: str = "dataset",
@@ -307,8 +299,7 @@ def centred_rows(df: DataFrame, col: str, center: str) -> tuple[DataFrame, np.nd
     """Rows as ``v`` centred by 'row' (own mean), or with position means to subtract for 'column'."""
     src = df.select(F.col(col).alias("v"))
     if center == "row":
-        staged = src.select("v", A.mean("v").alias("_m"))
-        return staged.select(F.transform("v", lambda x: x - F.col("_m")).alias("v")), None
+        return src.select(A.centred("v").alias("v")), None
     if center == "column":
         dim = src.agg(F.max(F.size("v")).alias("d")).first()["d"] or 0
         row = src.agg(*[F.avg(F.get(F.col("v"), F.lit(i))).alias(f"m{i}") for i in range(dim)]).first()

@@ -45,8 +45,7 @@ def centred(df: DataFrame, axis: int, means: np.ndarray | None, col: str = "pixe
             keep: Sequence[str] = ("sample_id",)) -> DataFrame:
     """Rows centred by their own mean (axis 1) or by the given position means (axis 0), as ``_x0``."""
     if axis == 1:
-        step = df.select(*keep, col, A.mean(col).alias("_m"))
-        return step.select(*keep, F.transform(col, lambda v: v - F.col("_m")).alias("_x0"))
+        return df.select(*keep, A.centred(col).alias("_x0"))
     m = A.lit_vector(means)
     return df.select(*keep, F.zip_with(col, m, lambda v, mu: v - mu).alias("_x0"))
 

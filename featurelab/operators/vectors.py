@@ -82,8 +82,7 @@ def _top_k_block(block: np.ndarray, block_ids: np.ndarray, k: int, id_col: str):
 def nearest(vectors: DataFrame, k: int = 10, id_col: str = "vec_id", vec: str = "vector") -> DataFrame:
     """(id, rank, other_id, cosine): the k most cosine-similar other vectors (ties: smaller id)."""
     spark = vectors.sparkSession
-    normed = vectors.select(id_col, vec, A.norm(vec).alias("_n")).where(F.col("_n") > 0)
-    units = normed.select(id_col, F.transform(vec, lambda v: v / F.col("_n")).alias("_u"))
+    units = vectors.where(A.sq_norm(vec) > 0).select(id_col, A.divided(vec, A.norm(vec)).alias("_u"))
     dim = units.agg(F.max(F.size("_u")).alias("d")).first()["d"] or 1
     per_block = max(1, MAX_BLOCK_VALUES // dim)
     ranked = global_index(units, [F.col(id_col)], "_pos")

@@ -52,9 +52,8 @@ def sparse_filter_features(df: DataFrame, w: np.ndarray, col: str = "pixels") ->
     staged = df.select("sample_id", f.alias("_f"))
     sq = staged.agg(*[F.sum(F.get("_f", F.lit(j)) ** 2).alias(f"c{j}") for j in range(w.shape[1])]).first()
     inv = [1.0 / float(np.sqrt(sq[f"c{j}"])) if sq[f"c{j}"] else 0.0 for j in range(w.shape[1])]
-    scaled = staged.select("sample_id", F.zip_with("_f", A.lit_vector(inv), lambda v, s: v * s).alias("_g"))
-    scaled = scaled.select("sample_id", "_g", A.norm("_g").alias("_r"))
-    return scaled.select("sample_id", F.transform("_g", lambda v: v / F.col("_r")).alias("features"))
+    g = F.zip_with("_f", A.lit_vector(inv), lambda v, s: v * s)
+    return staged.select("sample_id", A.let(g, lambda gv: A.divided(gv, A.norm(gv))).alias("features"))
 
 
 def sparse_filter_transform(spark: SparkSession, base: str, bank: str = SPARSE_FILTER) -> DataFrame:
@@ -212,13 +211,8 @@ def _scores(rows: DataFrame, col: str, theta: np.ndarray, sizes: list[int], act:
     for i in range(0, len(layers) - 2, 2):
         staged = staged.select("sample_id", _layer("_h", layers[i], layers[i + 1], act).alias("_h"))
     staged = staged.select("sample_id", "_h", _layer("_h", layers[-2], layers[-1], "linear").alias("_s"))
-    staged = staged.select("sample_id", "_h", "_s", F.array_max("_s").alias("_m"))
-    staged = staged.select("sample_id", "_h", "_s", F.transform("_s", lambda v: F.exp(v - F.col("_m"))).alias("_e"))
-    staged = staged.select("sample_id", "_h", "_s", "_e", A.total("_e").alias("_z"))
-    return staged.select(
-        "sample_id", F.col("_h").alias("hidden"), A.first_argmax("_s").alias("predicted"),
-        F.transform("_e", lambda v: v / F.col("_z")).alias("proba"),
-    )
+    return I.softmax_cols(staged.select("sample_id", "_h", "_s", A.first_argmax("_s").alias("predicted")), "_s",
+                          "proba", keep=("sample_id", "_h", "predicted")).withColumnRenamed("_h", "hidden")
 
 
 def _log_table(spark, log: list[dict], steps: int) -> DataFrame:
