@@ -7,8 +7,8 @@ win), remove deletes an existing record. Events that cannot apply go to a
 quarantine table with a reason.
 
 The replay needs no sequential loop. Whether a record exists before an event
-depends only on the latest earlier put/remove (a running ``last`` window per
-(kind, name)). The current record is the last put's keys overlaid by every
+depends only on the latest earlier put/remove: a running ``last`` within
+version-range chunks of each (kind, name), plus the carry from earlier chunks. The current record is the last put's keys overlaid by every
 later update: exploded to (key, value, version) rows and reduced with a
 per-key ``max_by`` aggregate, which Spark combines map-side.
 """
@@ -35,8 +35,17 @@ def prepare(log: DataFrame) -> DataFrame:
     )
 
 
-def replay(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(applied events with an ``applied`` flag, quarantine) of prepared events."""
+def replay(events: DataFrame, chunks: int = 256) -> tuple[DataFrame, DataFrame]:
+    """(applied events with an ``applied`` flag, quarantine) of prepared events.
+
+    Whether a record exists before an event is the latest put/remove before it
+    in (version, event_id) order. One name can hold a large share of the log,
+    so its history is not ranked in one task: each key's events are cut into
+    ``chunks`` version ranges, the last put/remove of every chunk is a
+    map-side-combined aggregate, the carry into a chunk is the latest of the
+    earlier chunks' (a window over at most ``chunks`` summary rows per key), and
+    the ranking runs only within (key, chunk).
+    """
     known = F.col("act").isin(*ACTIONS)
     needs_meta = F.col("act").isin("put", "update")
     shape = (
@@ -44,12 +53,24 @@ def replay(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(needs_meta & F.col("meta_map").isNull(), F.lit("meta is not a JSON object"))
     )
     good = events.where(shape.isNull())
-    order = Window.partitionBy(*REGISTRY_KEY).orderBy("version", "event_id")
+    span = good.agg(F.min("version").alias("lo"), F.max("version").alias("hi")).first()
+    lo, hi = span["lo"] or 0, span["hi"] or 0
+    width = max(1, (hi - lo) // chunks + 1)
+    good = good.withColumn("_chunk", ((F.col("version") - F.lit(lo)) / F.lit(width)).cast("long"))
+    is_pr = F.col("act").isin("put", "remove")
+    stamp = F.struct("version", "event_id")
+    summaries = good.where(is_pr).groupBy(*REGISTRY_KEY, "_chunk").agg(F.max_by("act", stamp).alias("_chunk_last"))
+    marks = good.select(*REGISTRY_KEY, "_chunk").distinct().join(summaries, [*REGISTRY_KEY, "_chunk"], "left")
+    into = Window.partitionBy(*REGISTRY_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.select(*REGISTRY_KEY, "_chunk", F.last("_chunk_last", ignorenulls=True).over(into).alias("_carry"))
+    order = Window.partitionBy(*REGISTRY_KEY, "_chunk").orderBy("version", "event_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    last_pr = F.last(F.when(F.col("act").isin("put", "remove"), F.col("act")), ignorenulls=True).over(before)
-    flagged = good.withColumn("_exists", F.coalesce(last_pr == "put", F.lit(False)))
+    local = F.last(F.when(is_pr, F.col("act")), ignorenulls=True).over(before)
+    flagged = good.join(marks, [*REGISTRY_KEY, "_chunk"]).withColumn(
+        "_exists", F.coalesce(F.coalesce(local, F.col("_carry")) == "put", F.lit(False))
+    )
     applied_flag = (F.col("act") == "put") | F.col("_exists")
-    flagged = flagged.withColumn("applied", applied_flag)
+    flagged = flagged.withColumn("applied", applied_flag).drop("_chunk", "_carry")
     bad_shape = events.where(shape.isNotNull()).select(
         "event_id", "kind", "name", "act", "meta", "path", "version", shape.alias("reason")
     )

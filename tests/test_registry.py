@@ -78,3 +78,27 @@ def test_copy_keeps_target_and_lists_files_once(spark, small):
     assert R.copy_records(current, names, target, overwrite=True).where("source = 'kept'").count() == 0
     files = R.stored_files(copied)
     assert files.count() == files.distinct().count()
+
+
+def test_replay_does_not_depend_on_chunking(spark):
+    import json
+
+    from featurelab.operators import registry as R
+
+    # made-up log: one hot name with puts, removes and updates spread over the whole version range
+    rows = []
+    acts = ["put", "update", "update", "remove", "update", "put", "update", "remove", "remove", "put"]
+    for i in range(400):
+        act = acts[(i * 7) % len(acts)]
+        meta = None if act == "remove" else json.dumps({"k": str(i)})
+        rows.append((i, "model", "hot" if i % 3 else f"m{i % 5}", act, meta, f"/p/{i}", 1_000 + (i * 37) % 400))
+    log = spark.createDataFrame(rows, "event_id long, kind string, name string, action string, meta string, "
+                                      "path string, version long")
+    log = log.withColumn("logged_at", log.version.cast("timestamp"))
+    results = []
+    for chunks in (1, 4, 400):
+        applied, quarantine = R.replay(R.prepare(log), chunks=chunks)
+        results.append((sorted(r["event_id"] for r in applied.collect()),
+                        sorted(r["event_id"] for r in quarantine.collect())))
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] and results[0][1]
