@@ -54,6 +54,37 @@ class VersionedTables:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/v={version}")
 
+    def write_buckets(self, name: str, df: DataFrame, version: int, buckets: list[int]) -> None:
+        """Write the rows of the given buckets (column ``bucket``) as their version ``version``.
+
+        Untouched buckets keep their older versions; the manifest lists which
+        buckets this version holds. Readers only use versions that are recorded.
+        """
+        df.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{name}/v={version}")
+        self.spark.createDataFrame([(int(k),) for k in buckets], "bucket int").write.mode("overwrite").parquet(
+            f"{self.root}/{name}_manifest/v={version}")
+
+    def bucket_paths(self, name: str, before: int | None = None, buckets: list[int] | None = None) -> list[str]:
+        """Folders holding the newest recorded version of each bucket (below ``before``, among ``buckets``)."""
+        versions = self._versions()
+        if versions is None:
+            return []
+        if before is not None:
+            versions = versions.where(F.col("v") < before)
+        try:
+            manifest = self.spark.read.parquet(f"{self.root}/{name}_manifest")
+        except AnalysisException:
+            return []
+        if buckets is not None:
+            manifest = manifest.where(F.col("bucket").isin(buckets))
+        newest = manifest.join(versions.distinct(), "v").groupBy("bucket").agg(F.max("v").alias("v")).collect()
+        return [f"{self.root}/{name}/v={r['v']}/bucket={r['bucket']}" for r in newest]
+
+    def read_buckets(self, name: str, schema: str, before: int | None = None,
+                     buckets: list[int] | None = None) -> DataFrame | None:
+        paths = self.bucket_paths(name, before, buckets)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+
     def commit(self, version: int) -> None:
         self.spark.createDataFrame([(int(version),)], "v long").write.mode("append").parquet(f"{self.root}/_versions")
 

@@ -4,33 +4,39 @@ Each micro-batch parses its rows with the batch rules, writes the bad ones to
 its quarantine folder and upserts the good ones: for every (series_name,
 period) the row with the later loaded_at (ties: larger obs_id) wins, whether it
 is stored or new, so an older late row never overwrites a correction. The
-winner rule is a max, so merging a batch twice gives the same table.
+winner rule is a max, so merging a batch twice gives the same table. The table
+is kept in buckets of series names: a batch reads and rewrites only the
+buckets of the series it holds, so its cost follows the batch, not the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import series as S
-from .merge import VersionedTables, run_available
+from .merge import VersionedTables, bucket_of, run_available
 
+BUCKETS = 64
 TABLE_SCHEMA = "series_name string, period date, value double, unit string, obs_id long, loaded_at timestamp"
 
 
-def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int) -> None:
+def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Upsert one micro-batch: only the series buckets it touches are read and rewritten."""
     good, quarantine = S.classify(batch)
     tables.write("quarantine", quarantine, batch_id)
-    previous = tables.read("series", tables.latest(before=batch_id))
-    merged = good if previous is None else previous.unionByName(
-        good.select("series_name", "period", "value", "unit", "obs_id", "loaded_at"))
-    tables.write("series", S.latest_per_month(merged).repartition("series_name"), batch_id)
+    good = good.select("series_name", "period", "value", "unit", "obs_id", "loaded_at").persist()
+    touched = [r["bucket"] for r in good.select(bucket_of("series_name", buckets=buckets).alias("bucket"))
+               .distinct().collect()]
+    previous = tables.read_buckets("series", TABLE_SCHEMA, before=batch_id, buckets=touched)
+    merged = good if previous is None else previous.unionByName(good)
+    latest = S.latest_per_month(merged).withColumn("bucket", bucket_of("series_name", buckets=buckets))
+    tables.write_buckets("series", latest, batch_id, touched)
     tables.commit(batch_id)
+    good.unpersist()
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    tables = VersionedTables(spark, state_dir)
-    found = tables.read("series", tables.latest())
+    found = VersionedTables(spark, state_dir).read_buckets("series", TABLE_SCHEMA)
     if found is None:
         found = spark.createDataFrame([], TABLE_SCHEMA)
     return found.select("series_name", "period", "value", "unit", "obs_id")
