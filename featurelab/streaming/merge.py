@@ -57,15 +57,23 @@ class VersionedTables:
     def write_buckets(self, name: str, df: DataFrame, version: int, buckets: list[int]) -> None:
         """Write the rows of the given buckets (column ``bucket``) as their version ``version``.
 
-        Untouched buckets keep their older versions; the manifest lists which
-        buckets this version holds. Readers only use versions that are recorded.
+        Untouched buckets keep their older versions. The manifest lists every
+        bucket this version covers and whether it holds rows, so a bucket that
+        became empty hides its older versions too. Readers only use recorded
+        versions.
         """
-        df.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{name}/v={version}")
-        self.spark.createDataFrame([(int(k),) for k in buckets], "bucket int").write.mode("overwrite").parquet(
+        folder = f"{self.root}/{name}/v={version}"
+        df.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        try:
+            present = {r["bucket"] for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()}
+        except AnalysisException:
+            present = set()
+        rows = [(int(k), int(k) in present) for k in buckets]
+        self.spark.createDataFrame(rows, "bucket int, filled boolean").write.mode("overwrite").parquet(
             f"{self.root}/{name}_manifest/v={version}")
 
     def bucket_paths(self, name: str, before: int | None = None, buckets: list[int] | None = None) -> list[str]:
-        """Folders holding the newest recorded version of each bucket (below ``before``, among ``buckets``)."""
+        """Folders holding the newest recorded version of each non-empty bucket (below ``before``, among ``buckets``)."""
         versions = self._versions()
         if versions is None:
             return []
@@ -77,8 +85,10 @@ class VersionedTables:
             return []
         if buckets is not None:
             manifest = manifest.where(F.col("bucket").isin(buckets))
-        newest = manifest.join(versions.distinct(), "v").groupBy("bucket").agg(F.max("v").alias("v")).collect()
-        return [f"{self.root}/{name}/v={r['v']}/bucket={r['bucket']}" for r in newest]
+        newest = manifest.join(versions.distinct(), "v").groupBy("bucket").agg(
+            F.max_by(F.struct("v", "filled"), F.col("v")).alias("n")
+        ).where(F.col("n.filled")).collect()
+        return [f"{self.root}/{name}/v={r['n']['v']}/bucket={r['bucket']}" for r in newest]
 
     def read_buckets(self, name: str, schema: str, before: int | None = None,
                      buckets: list[int] | None = None) -> DataFrame | None:

@@ -6,7 +6,7 @@ current records and quarantine of only the (kind, name) keys it touched by
 replaying all stored events of those keys in version order. A late event with
 an older version therefore lands in its place in the history rather than on
 top. The new registry version is the previous one with the touched keys
-replaced.
+replaced, written only for the buckets of those keys.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from .merge import VersionedTables, bucket_of, run_available
 
 BUCKETS = 64
 CURRENT_SCHEMA = "kind string, name string, meta map<string,string>, path string, version long, n_events long"
+QUARANTINE_SCHEMA = ("event_id long, kind string, name string, act string, meta string, path string, version long, "
+                     "reason string")
 
 
 def _stored_events(tables: VersionedTables, before: int, buckets: list[int]) -> DataFrame | None:
@@ -37,8 +39,13 @@ def _replace_keys(previous: DataFrame | None, touched: DataFrame, fresh: DataFra
 
 
 def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch of raw log rows into the registry version ``batch_id``."""
-    events = R.prepare(batch).withColumn("bucket", bucket_of("kind", "name", buckets=buckets)).persist()
+    """Merge one micro-batch of raw log rows into the registry version ``batch_id``.
+
+    Registry and quarantine are kept in the same buckets of (kind, name) as the
+    events, so only the buckets the batch touches are read and rewritten.
+    """
+    bucket = bucket_of("kind", "name", buckets=buckets)
+    events = R.prepare(batch).withColumn("bucket", bucket).persist()
     touched_buckets = [r["bucket"] for r in events.select("bucket").distinct().collect()]
     prior = _stored_events(tables, batch_id, touched_buckets)
     new = events if prior is None else events.join(prior.select("event_id"), "event_id", "left_anti")
@@ -48,21 +55,27 @@ def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, bucket
     history = new if prior is None else prior.unionByName(new)
     history = history.join(touched, R.REGISTRY_KEY)
     applied, quarantine = R.replay(history)
-    previous = tables.latest(before=batch_id)
-    tables.write("registry", _replace_keys(tables.read("registry", previous), touched, R.current_state(applied)),
-                 batch_id)
-    tables.write("quarantine", _replace_keys(tables.read("quarantine", previous), touched, quarantine), batch_id)
+    for name, schema, fresh in (("registry", CURRENT_SCHEMA, R.current_state(applied)),
+                                ("quarantine", QUARANTINE_SCHEMA, quarantine)):
+        previous = tables.read_buckets(name, schema, before=batch_id, buckets=touched_buckets)
+        merged = _replace_keys(previous, touched, fresh).withColumn("bucket", bucket)
+        tables.write_buckets(name, merged, batch_id, touched_buckets)
     tables.commit(batch_id)
     events.unpersist()
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
     """The registry as of the newest committed micro-batch."""
-    tables = VersionedTables(spark, state_dir)
-    found = tables.read("registry", tables.latest())
+    found = VersionedTables(spark, state_dir).read_buckets("registry", CURRENT_SCHEMA)
     return found if found is not None else spark.createDataFrame([], CURRENT_SCHEMA)
 
 
+def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Events that could not be applied, as of the newest committed micro-batch."""
+    found = VersionedTables(spark, state_dir).read_buckets("quarantine", QUARANTINE_SCHEMA)
+    return found if found is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+
 def registry_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
     """Merge every log file that arrived in ``source_dir`` since the last run; return the current registry."""
     tables = VersionedTables(spark, state_dir)

@@ -91,3 +91,14 @@ def test_partial_fit_stream_learns(spark, small):
     assert all(r["cost_end"] < r["cost_start"] for r in log)
     # the model already fitted predicts later batches better than chance
     assert np.mean([r["accuracy_before"] for r in log[1:]]) > 0.3
+
+
+def test_registry_stream_quarantine_equals_batch(spark, small):
+    root = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(root, "source"), os.path.join(root, "state")
+    _deliver(source, _slices(small, "registry_log", "logged_at", 4), 0)
+    RS.registry_stream(spark, source, state, max_files=1)
+    got = RS.quarantined(spark, state)
+    _, want = RP.current_registry(spark, small)
+    cols = ["event_id", "reason"]
+    assert rows_of(got.select(*cols), cols) == rows_of(want.select(*cols), cols)
