@@ -33,7 +33,8 @@ def randint(n: Column | int, seed: int, *keys) -> Column:
     return F.floor(uniform(seed, *keys) * n).cast("long")
 
 
-def smallest_by_hash(df: DataFrame, group: str, m: int, seed: int, key: str = "sample_id") -> DataFrame:
+def smallest_by_hash(df: DataFrame, group: str, m: int, seed: int, key: str = "sample_id",
+                     margin: float | None = None) -> DataFrame:
     """The m rows of every group with the smallest seeded draw of ``key`` (all rows of smaller groups), ranked as _r.
 
     Ranking a whole group with a window would shuffle and sort every row of it
@@ -42,10 +43,11 @@ def smallest_by_hash(df: DataFrame, group: str, m: int, seed: int, key: str = "s
     filter next to the scan; the window then ranks that small remainder. The m
     smallest draws always pass the threshold, so the result is exactly the
     full ranking's first m; a group that happens to keep fewer than m rows is
-    ranked again without the threshold.
+    ranked again without the threshold. ``margin`` is the expected number of
+    rows kept beyond m (default 10 sqrt(m) + 20).
     """
     counts = df.groupBy(group).agg(F.count("*").alias("_n"))
-    keep = float(m + 10.0 * m ** 0.5 + 20.0)
+    keep = float(m + (10.0 * m ** 0.5 + 20.0 if margin is None else margin))
     u = uniform(seed, key)
     scored = df.join(counts, group).withColumn("_u", u)
     w = Window.partitionBy(group).orderBy("_u", key)

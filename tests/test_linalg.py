@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from featurelab.functions import draws
@@ -77,11 +78,13 @@ def test_filter_banks_have_requested_shape(spark, small):
     assert len(patches) == 5 and len({r["sample_id"] for r in patches}) == 5
 
 
-def test_smallest_by_hash_equals_full_ranking(spark):
+@pytest.mark.parametrize("margin", [None, -11.0])
+def test_smallest_by_hash_equals_full_ranking(spark, margin):
+    # a negative margin keeps too few rows in most groups, so the re-ranking path runs
     df = spark.range(0, 3000).select(
         F.when(F.col("id") < 2500, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string")))
         .alias("g"), F.col("id").alias("sample_id"))
-    got = {(r["g"], r["_r"], r["sample_id"]) for r in draws.smallest_by_hash(df, "g", 12, 5).collect()}
+    got = {(r["g"], r["_r"], r["sample_id"]) for r in draws.smallest_by_hash(df, "g", 12, 5, margin=margin).collect()}
     pdf = df.withColumn("_u", draws.uniform(5, "sample_id")).toPandas().sort_values(["g", "_u", "sample_id"])
     pdf["_r"] = pdf.groupby("g").cumcount() + 1
     want = {(g, int(r), int(i)) for g, r, i in pdf[pdf._r <= 12][["g", "_r", "sample_id"]].itertuples(index=False)}
