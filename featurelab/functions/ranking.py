@@ -4,7 +4,7 @@ A window with ORDER BY but no PARTITION BY moves every row to one partition.
 These helpers keep the work spread out:
 
 * ``global_index`` sorts with a range-partitioned sort and numbers rows with
-  ``zipWithIndex`` (one small job counts each partition, then offsets are added).
+  their place within a partition plus the rows of the partitions before it.
 * ``running_sum`` cuts a dense integer order key into fixed-size blocks, sums
   blocks, turns the (few) block sums into offsets, then runs a window inside
   each block only.
@@ -16,15 +16,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from featurelab.session import cut_lineage
 
 
 def global_index(df: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:
-    """Append ``name`` = start + position of the row in ``order`` (dense, distinct)."""
-    ordered = df.orderBy(*order)
-    schema = T.StructType(list(ordered.schema.fields) + [T.StructField(name, T.LongType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda t: (*t[0], t[1] + start))
-    return df.sparkSession.createDataFrame(numbered, schema)
+    """Append ``name`` = start + position of the row in ``order`` (dense, distinct).
+
+    The sorted rows are checkpointed, so their partitions stay as they are; each row
+    then has its partition and its place in it from ``monotonically_increasing_id``,
+    and a table with one row per partition holds how many rows come before.
+    """
+    placed = cut_lineage(df.orderBy(*order)).withColumn("_place", F.monotonically_increasing_id())
+    part, offset = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")
+    )
+    return (
+        placed.withColumn("_part", part).join(F.broadcast(bases), "_part")
+        .withColumn(name, F.col("_base") + offset + F.lit(start)).drop("_part", "_base", "_place")
+    )
 
 
 def running_sum(

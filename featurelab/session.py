@@ -3,50 +3,55 @@
 Nothing here sets cluster configuration. The checkpoint folder is whatever the
 session names in ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``);
 side outputs go below ``featurelab.output.dir`` when set, else below the
-checkpoint folder, else they are skipped.
+checkpoint folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when none is configured."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, read from ``spark.checkpoint.dir`` where the context has none yet.
 
-
-def output_dir(spark: SparkSession, job: str) -> str | None:
+    A session that runs inside one process (master ``local`` or ``local[n]``) and names
+    no folder gets a temporary one. A cluster session without a folder is an error:
+    executors could not see each other's files.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            folder = tempfile.mkdtemp(prefix="featurelab-checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
     """Folder for side outputs of ``job`` (files, tables), unique per call.
 
     Uses ``featurelab.output.dir`` when set, else a folder below the session's
-    checkpoint folder. Returns None when neither exists; jobs then skip their
-    side outputs.
+    checkpoint folder.
     """
     base = spark.conf.get("featurelab.output.dir", None)
     if not base:
-        ck = checkpoint_dir(spark)
-        if not ck:
-            return None
-        base = ck.rstrip("/") + "/featurelab-output"
+        base = checkpoint_dir(spark).rstrip("/") + "/featurelab-output"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later plans start from it.
-
-    Reliable checkpoints survive executor loss. Without a configured folder the
-    DataFrame is returned as is (the plan then recomputes, still correct).
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Materialise ``df`` in the shared checkpoint folder so later plans start from it (survives executor loss)."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def with_small_side(small: DataFrame, max_rows: int = 1 << 20) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows, unchanged (a shuffled join) beyond."""
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
