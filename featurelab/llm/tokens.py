@@ -35,6 +35,8 @@ from featurelab.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 NO_ID = -(1 << 63)
+#: Byte-level vocabularies write bytes that are not printable Latin-1 as the characters from 256 on, in turn.
+VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
 @functools.lru_cache(maxsize=2)
@@ -51,11 +53,18 @@ def _encoder(path: str):
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype).tobytes() for x in found]
 
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Letters after a blank are one pre-token, so the model alone is enough; it knows bytes by visible characters."""
+        plain = [w for w in words if not w[1:].isalpha()]
+        other = dict(zip(plain, encode(plain)))
+        return [other[w] if w in other else np.array(
+            [t.id for t in tokenizer.model.tokenize(w.encode().decode("latin-1").translate(VISIBLE))], dtype).tobytes() for w in words]
+
     parts = json.loads(tokenizer.to_str())
     by_blank = parts["normalizer"] is None and (parts["pre_tokenizer"] or {}).get("type") == "ByteLevel" and not parts[
         "pre_tokenizer"
     ]["add_prefix_space"]
-    return (ChunkMemory(encode) if by_blank else encode), dtype
+    return (ChunkMemory(encode, 1_200_000, encode_words) if by_blank else encode), dtype
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
