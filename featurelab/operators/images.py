@@ -126,6 +126,17 @@ def soft_threshold(df: DataFrame, centers: Sequence[Sequence[float]], thr: float
     return soft_threshold_cols(df, col, "features", centers, thr, normalized)
 
 
+def soft_threshold_two_sided(df: DataFrame, centers: Sequence[Sequence[float]], thr: float = 0.0, col: str = "pixels") -> DataFrame:
+    """Cosines of at least thr, then negated cosines of at least thr, in centre order; all others 0."""
+    sims = F.transform(A.lit_matrix(unit_centers(centers)), lambda w: A.dot("_ux", w))
+
+    def side(s: Column, sign: int) -> Column:
+        return F.transform(s, lambda v: F.when(v * sign >= F.lit(float(thr)), F.abs(v)).otherwise(0.0))
+
+    both = A.let(sims, lambda s: F.concat(side(s, 1), side(s, -1)))
+    return unit_rows(df, col, "_ux", ("sample_id",)).select("sample_id", both.alias("features"))
+
+
 def distance_means(df: DataFrame, centers: Sequence[Sequence[float]], col: str = "pixels") -> list[float]:
     """Mean distance of the rows to each centre: one partial-aggregated pass."""
     c = A.lit_matrix(centers)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import arrays as A
 from ..functions.ranking import global_index
 
-MAX_BLOCK_VALUES = 16_000_000  # doubles per broadcast candidate block (128 MB)
+MAX_BLOCK_VALUES = 1 << 20  # doubles per block of vectors (8 MB)
 
 
 def class_centres(assigned: DataFrame, k: int, dim: int, vec: str = "vector") -> list[list[float]]:
@@ -80,31 +80,25 @@ def _top_k_block(block: np.ndarray, block_ids: np.ndarray, k: int, id_col: str):
 
 
 def nearest(vectors: DataFrame, k: int = 10, id_col: str = "vec_id", vec: str = "vector") -> DataFrame:
-    """(id, rank, other_id, cosine): the k most cosine-similar other vectors (ties: smaller id)."""
-    spark = vectors.sparkSession
+    """(id, rank, other_id, cosine): the k most cosine-similar other vectors (ties: smaller id).
+
+    Rows fall into blocks by a hash of their id; every pair of blocks meets in one task, which keeps the best k.
+    """
     units = vectors.where(A.sq_norm(vec) > 0).select(id_col, A.divided(vec, A.norm(vec)).alias("_u"))
-    dim = units.agg(F.max(F.size("_u")).alias("d")).first()["d"] or 1
-    per_block = max(1, MAX_BLOCK_VALUES // dim)
-    ranked = global_index(units, [F.col(id_col)], "_pos")
-    n = ranked.count()
-    parts = []
-    for start in range(0, n, per_block):
-        rows = ranked.where(F.col("_pos").between(start, start + per_block - 1)).select(id_col, "_u").collect()
-        block = np.array([r["_u"] for r in rows], dtype="float64")
-        ids = np.array([r[id_col] for r in rows], dtype="int64")
-        bc_block = spark.sparkContext.broadcast(block)
-        bc_ids = spark.sparkContext.broadcast(ids)
-
-        def run(batches, bc_block=bc_block, bc_ids=bc_ids):
-            yield from _top_k_block(bc_block.value, bc_ids.value, k, id_col)(batches)
-
-        parts.append(units.mapInPandas(run, f"{id_col} long, other_id long, cosine double"))
-    if not parts:
-        return spark.createDataFrame([], f"{id_col} long, rank int, other_id long, cosine double")
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    size = units.agg(F.sum(F.size("_u")).alias("n")).first()["n"] or 0
+    n_blocks = max(1, -(-size // MAX_BLOCK_VALUES))
+    own, every = F.pmod(F.xxhash64(id_col), F.lit(n_blocks)), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<long>"))
+    rows = units.select(id_col, "_u", own.alias("_row"), every.alias("_column")).groupBy("_row", "_column")
+    others = units.select(id_col, "_u", own.alias("_column"), every.alias("_row")).groupBy("_row", "_column")
+
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({id_col: [], "other_id": [], "cosine": []})
+        score = _top_k_block(np.stack(right["_u"].to_list()), right[id_col].to_numpy(), k, id_col)
+        return pd.concat(score(left[i:i + 512] for i in range(0, len(left), 512)))
+
+    found = rows.cogroup(others).applyInPandas(best, f"{id_col} long, other_id long, cosine double")
     w = Window.partitionBy(id_col).orderBy(F.col("cosine").desc(), F.col("other_id").asc())
-    return merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         id_col, F.col("rank").cast("int").alias("rank"), "other_id", "cosine"
     )

@@ -53,6 +53,12 @@ def soft_threshold(spark: SparkSession, base: str, thr: float = 0.0, normalized:
     return I.soft_threshold(usable_images(spark, base), centers, thr, normalized)
 
 
+def soft_threshold_two_sided(spark: SparkSession, base: str, thr: float = 0.0) -> DataFrame:
+    """Positive and negative parts of each image's cosine with the 32 given hidden units, side by side."""
+    centers, _, _ = collect_bank(spark, base, "hidden_64x32")
+    return I.soft_threshold_two_sided(usable_images(spark, base), centers, thr)
+
+
 def triangle_features(spark: SparkSession, base: str) -> DataFrame:
     """max(0, mean distance to a centre minus own distance), means over all usable images."""
     centers, _, _ = collect_bank(spark, base, CENTERS)

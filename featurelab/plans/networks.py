@@ -9,7 +9,10 @@ session's output folder when one is configured.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,41 +170,49 @@ def contractive_autoencoder(spark: SparkSession, base: str, hid: int = 32, level
 
 # ---------------------------------------------------------------- softmax networks
 
-def _patience_stop(patience_steps: int, steps_per_epoch: int, improvement: float = 0.995):
-    """Early stopping on validation error counted in minibatch steps (checked once per epoch)."""
+def _patience_stop(patience_steps: int, steps_per_round: int, improvement: float = 0.995):
+    """Early stopping on validation error counted in minibatch steps (checked once per round)."""
     state = {"patience": patience_steps, "best": np.inf}
 
-    def stop(epoch: int, cost: float, checks: np.ndarray, log: list) -> bool:
+    def stop(turn: int, cost: float, checks: np.ndarray, log: list) -> bool:
         err = checks[0] / checks[1] if checks[1] else np.inf
         log[-1]["validation_error"] = err
-        step = epoch * steps_per_epoch
+        step = turn * steps_per_round
         if err < state["best"]:
             if err < state["best"] * improvement:
                 state["patience"] = max(state["patience"], 2 * step)
             state["best"] = err
-        return state["patience"] <= step + steps_per_epoch
+        return turn > 0 and state["patience"] <= step
     return stop
 
 
-def fit_network(rows: DataFrame, col: str, sizes: list[int], act: str, theta0: np.ndarray, epochs: int, lr: float,
-                batch: int, l1: float, l2: float, patience: int) -> tuple[np.ndarray, list[dict]]:
-    """Softmax network by averaged SGD epochs with early stopping; the parameters of the best validation error.
+def _share_step(n_rounds: int):
+    """Training step on the share of the rows that belongs to the round, so ``n_rounds`` rounds see every row once."""
+    def step(pdf: pd.DataFrame, theta: np.ndarray, turn: int, payload) -> tuple[np.ndarray, float]:
+        share = pd.util.hash_array(pdf["sample_id"].to_numpy()) % n_rounds
+        return N.net_step(pdf[share == turn % n_rounds], theta, turn, payload)
+    return step
+
+
+def fit_network(rows: DataFrame, col: str, sizes: list[int], act: str, theta0: np.ndarray, lr: float,
+                batch: int, l1: float, l2: float, patience: int) -> tuple[np.ndarray, list[dict], int]:
+    """Softmax network by averaged SGD rounds with early stopping; the trained parameters of the best validation error.
 
-    Each epoch's job also scores the incoming parameters on the validation rows,
-    so the error logged for epoch e belongs to the parameters after epoch e - 1.
+    A round takes at most half the patience in minibatch steps, however long an epoch is. Each
+    round's job also scores the incoming parameters on the validation rows, so the error
+    logged for round r belongs to the parameters after round r - 1. Returns (parameters, log, steps per round).
     """
     payload = (sizes, CLASSES, col, act, lr, batch, l1, l2)
     n_train = rows.where(F.col("part") == "train").count()
-    steps = max(1, -(-n_train // batch))
-    theta, log = T.averaged_epochs(rows.select("sample_id", col, "label", "part"), N.net_step, theta0, epochs + 1,
-                                   payload, check=N.net_validation_errors, check_len=2,
-                                   stop=_patience_stop(patience, steps))
-    starts = [theta0] + [e["theta"] for e in log[:-1]]
-    errs = [e.get("validation_error", np.inf) for e in log]
-    best = int(np.argmin(errs))
-    for e, s in zip(log, starts):
-        e["validated"] = s
-    return starts[best], log
+    epoch = max(1, -(-n_train // batch))
+    n_rounds = -(-epoch // max(1, min(epoch, patience // 2)))
+    steps = -(-epoch // n_rounds)
+    _, log = T.averaged_epochs(rows.select("sample_id", col, "label", "part"), _share_step(n_rounds), theta0, sys.maxsize,
+                               payload, check=N.net_validation_errors, check_len=2, stop=_patience_stop(patience, steps))
+    if len(log) < 2:
+        return theta0, log, steps
+    best = int(np.argmin([e["validation_error"] for e in log[1:]]))
+    return log[best]["theta"], log, steps
 
 
 def _scores(rows: DataFrame, col: str, theta: np.ndarray, sizes: list[int], act: str) -> DataFrame:
@@ -222,22 +233,21 @@ def _log_table(spark, log: list[dict], steps: int) -> DataFrame:
 
 
 def mlp_fit(spark: SparkSession, base: str, hidden: int = 50, l1: float = 0.0, l2: float = 1e-4,
-            learning_rate: float = 0.01, batch_size: int = 20, patience: int = 5000, max_epochs: int = 30,
+            learning_rate: float = 0.01, batch_size: int = 20, patience: int = 5000,
             fraction: float = 0.2, seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Class and probabilities of every labelled image under a tanh network trained with early stopping."""
     rows = T.prepared(labelled_images(spark, base).withColumn("part", I.validation_split(fraction, seed))
                       .withColumn("pixels", F.transform("pixels", lambda v: v / F.lit(16.0))))
     sizes = [IMAGE_SIZE, hidden]
-    theta, log = fit_network(rows, "pixels", sizes, "tanh", N.net_init(sizes, CLASSES, seed, "tanh"), max_epochs,
-                             learning_rate, batch_size, l1, l2, patience)
-    steps = max(1, -(-rows.where(F.col("part") == "train").count() // batch_size))
+    theta, log, steps = fit_network(rows, "pixels", sizes, "tanh", N.net_init(sizes, CLASSES, seed, "tanh"),
+                                    learning_rate, batch_size, l1, l2, patience)
     _store(spark, "mlp_fit", dict(zip(["W1", "b1", "W2", "b2"], T.unpack(theta, N.net_shapes(sizes, CLASSES)))),
            out_dir, {"validation_log": _log_table(spark, log, steps)})
     return _scores(rows, "pixels", theta, sizes, "tanh").select("sample_id", "predicted", "proba")
 
 
 def stacked_autoencoder(spark: SparkSession, base: str, sizes: tuple[int, ...] = (48, 32),
-                        corruptions: tuple[float, ...] = (0.1, 0.2), epochs: int = 5, finetune_epochs: int = 20,
+                        corruptions: tuple[float, ...] = (0.1, 0.2), epochs: int = 5,
                         learning_rate: float = 0.1, finetune_rate: float = 0.1, batch_size: int = 20,
                         patience: int = 5000, fraction: float = 0.2, seed: int = 0,
                         out_dir: str | None = None) -> DataFrame:
@@ -257,9 +267,8 @@ def stacked_autoencoder(spark: SparkSession, base: str, sizes: tuple[int, ...] =
     labelled = T.prepared(images.where(F.col("label").isNotNull())
                           .withColumn("part", I.validation_split(fraction, seed)))
     all_sizes = [IMAGE_SIZE, *sizes]
-    theta, log = fit_network(labelled, "features", all_sizes, "sigmoid", theta0, finetune_epochs, finetune_rate,
-                             batch_size, 0.0, 0.0, patience)
-    steps = max(1, -(-labelled.where(F.col("part") == "train").count() // batch_size))
+    theta, log, steps = fit_network(labelled, "features", all_sizes, "sigmoid", theta0, finetune_rate,
+                                    batch_size, 0.0, 0.0, patience)
     _store(spark, "stacked_autoencoder", {f"p{i}": p for i, p in enumerate(T.unpack(theta, N.net_shapes(all_sizes, CLASSES)))},
            out_dir, {"validation_log": _log_table(spark, log, steps),
                      "pretraining": spark.createDataFrame(costs, "layer int, epoch int, mean_cost double")})

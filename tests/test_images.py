@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators import images as I
 from featurelab.plans import images as P
+from featurelab.sources.tables import collect_bank, usable_images
 
 from .conftest import assert_same, duck
 
@@ -122,3 +123,13 @@ def test_gram_twin(spark, small):
         got[r.i, r.j] = r.c
     assert np.allclose(got, want, atol=1e-9)
     assert np.allclose(got, got.T)
+
+
+def test_two_sided_threshold_equals_numpy(spark, small):
+    banks, _, _ = collect_bank(spark, small, "hidden_64x32")
+    w = np.array(banks) / np.linalg.norm(banks, axis=1, keepdims=True)
+    images = {r.sample_id: np.array(r.pixels) for r in usable_images(spark, small).collect()}
+    for r in P.soft_threshold_two_sided(spark, small, 0.1).collect():
+        x = images[r.sample_id]
+        s = w @ x / (np.linalg.norm(x) or 1.0)
+        assert np.allclose(r.features, np.concatenate([np.where(s >= 0.1, s, 0), np.where(-s >= 0.1, -s, 0)]))

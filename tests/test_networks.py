@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from featurelab.operators import networks as N
@@ -129,8 +130,9 @@ def test_contraction_level_shrinks_jacobian(spark, small):
     assert norms[1] < norms[0]
 
 
-def test_mlp_fit_beats_majority(spark, small):
-    out = P.mlp_fit(spark, small, hidden=20, learning_rate=0.1, max_epochs=6)
+@pytest.mark.parametrize("patience", [120, 8])  # an epoch has about 18 steps: shorter and longer than the patience
+def test_mlp_fit_beats_majority(spark, small, patience):
+    out = P.mlp_fit(spark, small, hidden=20, learning_rate=0.1, patience=patience)
     rows = out.join(P.labelled_images(spark, small).select("sample_id", "label"), "sample_id").collect()
     assert all(abs(sum(r["proba"]) - 1) < 1e-9 and r["predicted"] == int(np.argmax(r["proba"])) for r in rows)
     labels = [r["label"] for r in rows]
@@ -139,7 +141,7 @@ def test_mlp_fit_beats_majority(spark, small):
 
 
 def test_stacked_autoencoder_outputs(spark, small):
-    out = P.stacked_autoencoder(spark, small, sizes=(24, 12), corruptions=(0.1, 0.2), epochs=2, finetune_epochs=4)
+    out = P.stacked_autoencoder(spark, small, sizes=(24, 12), corruptions=(0.1, 0.2), epochs=2, patience=100)
     rows = out.collect()
     assert rows and all(len(r["features"]) == 12 and 0 <= r["predicted"] < 10 for r in rows)
     assert out.select("sample_id").distinct().count() == len(rows)
