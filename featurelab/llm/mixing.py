@@ -25,6 +25,7 @@ from featurelab.functions.ranking import global_index
 from featurelab.session import cut_lineage, with_small_side
 from featurelab.sources.tables import read_table
 
+FILL_ROUNDS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,8 +69,8 @@ def repetition_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole epochs, and which draws are taken once more.
 
     ``docs`` is what :func:`measured` returns. The fraction of an epoch takes the documents
-    with the smallest draws while they fit, then the one other document whose size comes
-    closest to what is still missing.
+    with the smallest draws while they fit, then, a few times, the largest other document that
+    still fits what is missing.
     """
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(epochs)).withColumn(
@@ -90,12 +91,16 @@ def repetition_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
     ).where(F.col("sum") <= F.col("left")).groupBy("source").agg(F.max(F.struct("draw", "sum")).alias("cut"))
     plan = cut_lineage(_join(plan, last, "source", "left").select(
         *plan.columns, F.col("cut.draw").alias("end_draw"), (F.col("left") - F.coalesce(F.col("cut.sum"), F.lit(0))).alias("missing"),
+        F.array().cast("array<long>").alias("more"),
     ))
-    error = F.abs(F.col("size") - F.col("missing"))
-    more = _join(docs.select("source", "span", "draw", "size"), plan, "source").where(
-        ~_in_fraction() & (error < F.col("missing"))
-    ).groupBy("source").agg(F.min(F.struct(error.alias("error"), "draw")).alias("best"))
-    return cut_lineage(_join(plan, more, "source", "left").select(*plan.columns, F.col("best.draw").alias("more_draw")))
+    for _ in range(FILL_ROUNDS):
+        fitting = _join(docs.select("source", "span", "draw", "size"), plan, "source").where(
+            ~_taken_once_more() & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
+        ).groupBy("source").agg(F.max(F.struct("size", "draw")).alias("best"))
+        gap = (F.col("missing") - F.coalesce(F.col("best.size"), F.lit(0))).alias("missing")
+        more = F.when(F.col("best").isNull(), F.col("more")).otherwise(F.concat("more", F.array("best.draw"))).alias("more")
+        plan = cut_lineage(_join(plan, fitting, "source", "left").select(*[c for c in plan.columns if c not in ("missing", "more")], gap, more))
+    return plan
 
 
 def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -104,16 +109,16 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> Da
     return left.join(side, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
-def _in_fraction() -> Column:
-    """The row's draw lies in the part of the epoch that the plan takes once more."""
+def _taken_once_more() -> Column:
+    """The plan takes the row in the fraction of an epoch that follows the whole ones."""
     ends_here = (F.col("span") == F.col("end_span")) & (F.col("draw") <= F.col("end_draw"))
-    return F.coalesce(F.col("span") < F.col("end_span"), F.lit(False)) | F.coalesce(ends_here, F.lit(False))
+    return F.coalesce(F.col("span") < F.col("end_span"), F.lit(False)) | F.coalesce(ends_here, F.lit(False)) | F.coalesce(
+        F.array_contains("more", F.col("draw")), F.lit(False))
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Append ``copies`` (times that the mix repeats the document), ``source_size`` and ``target``."""
-    extra = _in_fraction() | F.coalesce(F.col("draw") == F.col("more_draw"), F.lit(False))
-    return _join(docs, plan, "source").withColumn("copies", F.col("whole") + extra.cast("long"))
+    return _join(docs, plan, "source").withColumn("copies", F.col("whole") + _taken_once_more().cast("long"))
 
 
 def mixture(docs: DataFrame, max_epochs: float = 3.0, seed: int = 17, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

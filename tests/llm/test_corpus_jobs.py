@@ -70,7 +70,8 @@ def test_mix_hits_its_targets(spark, small, odd_docs, no_docs):
     assert np.isclose(rows.groupby("source_size").target.first().sum(), rows["size"].sum(), rtol=1e-6)
     assert (rows.taken <= 3 * rows["size"]).all()
     sums = rows.groupby(["source_size", "target"]).taken.sum().reset_index()
-    assert (abs(sums.taken - sums.target) <= 0.06 * sums.target).all()
+    gap = abs(sums.taken - sums.target) / sums.target  # ten documents a source
+    assert gap.max() < 0.1 and gap.mean() < 0.03
     assert rows.equals(mixing.source_mix(spark, small).toPandas())
     assert mixing.mixed_documents(odd_docs).columns == odd_docs.columns
     assert mixing.mixed_documents(no_docs).count() == 0
