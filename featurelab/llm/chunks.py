@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable
 
 #: A blank between white space (or before the end) may stand inside one piece; such texts are not cut.
-RUN_OF_BLANKS = re.compile(r"\s \s|\s \Z")
+RUN_OF_BLANKS = re.compile(r" (?<=\s\s)(?:\s|\Z)")
 
 
 MARKS = (",", ".")
