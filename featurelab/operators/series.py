@@ -180,6 +180,40 @@ def seasonal_naive_metrics(clean: DataFrame, lag: int = 12) -> DataFrame:
     )
 
 
+def forecast_backtest(clean: DataFrame, held: int = 12) -> DataFrame:
+    """Errors of three forecasts of each series' last ``held`` months, made from the months before.
+
+    ``naive`` repeats the latest value of the calendar month, ``trend`` is the least-squares line
+    plus the calendar month's mean residual, ``average`` their mean. Months without a
+    value or without history of their calendar month aren't scored; a series with no
+    scored month, or with fewer than two months to learn from, has n 0 and null errors.
+    """
+    points = clean.select("series_name", month_index(F.col("period")).alias("t"), "value")
+    ends = points.groupBy("series_name").agg(F.max("t").alias("last"))
+    points = points.join(ends, "series_name").withColumn("cycle", F.pmod("t", F.lit(12)))
+    known = points.where(F.col("t") <= F.col("last") - held)
+    slopes = known.groupBy("series_name").agg(
+        F.covar_pop("t", "value").alias("cov"), F.var_pop("t").alias("var")
+    ).where("var > 0").select("series_name", (F.col("cov") / F.col("var")).alias("slope"))
+    cycles = known.groupBy("series_name", "cycle").agg(
+        F.max_by("value", "t").alias("naive"), F.avg("value").alias("mean"), F.avg("t").alias("centre"))
+    # line + mean residual of the calendar month = the month's mean, moved along the slope
+    forecasts = points.where(F.col("t") > F.col("last") - held).join(slopes, "series_name").join(
+        cycles, ["series_name", "cycle"]
+    ).withColumn("trend", F.col("mean") + F.col("slope") * (F.col("t") - F.col("centre"))).withColumn(
+        "average", (F.col("naive") + F.col("trend")) / 2)
+    methods = ["average", "naive", "trend"]
+    errors = forecasts.select("series_name", F.explode(F.create_map(
+        *[c for m in methods for c in (F.lit(m), F.col("value") - F.col(m))])).alias("method", "e"))
+    scores = errors.groupBy("series_name", "method").agg(
+        F.count("e").alias("n"), F.avg(F.abs("e")).alias("mae"), F.avg(F.col("e") * F.col("e")).alias("mse"))
+    every = ends.select("series_name", F.explode(F.array(*map(F.lit, methods))).alias("method"))
+    rank = F.row_number().over(Window.partitionBy("series_name").orderBy(F.col("mse").asc_nulls_last(), "method"))
+    return every.join(scores, ["series_name", "method"], "left").select(
+        "series_name", "method", F.coalesce("n", F.lit(0)).alias("n"), "mae", "mse",
+        ((rank == 1) & F.col("mse").isNotNull()).alias("best"))
+
+
 def line_fit(clean: DataFrame) -> DataFrame:
     """Least-squares value = intercept + slope * t (t = months since 1900) per series with two or more months."""
     t = month_index(F.col("period")).cast("double")

@@ -87,6 +87,11 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     return S.seasonal_naive_metrics(clean_series(spark, base))
 
 
+def series_forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of three simple forecasts of each clean series' last year."""
+    return S.forecast_backtest(clean_series(spark, base))
+
+
 def linear_fit(spark: SparkSession, base: str) -> DataFrame:
     """Least-squares line of each clean series against months since 1900."""
     return S.line_fit(clean_series(spark, base))
@@ -167,6 +172,27 @@ SELECT series_name, count(*) AS n,
        avg(e * e) AS mse, avg(abs(e)) AS mae
 FROM p GROUP BY series_name"""
 
+FORECAST_ERROR_SQL = "WITH " + _CLEAN_CTE + """,
+ends AS (SELECT series_name, max(m) AS last FROM cm GROUP BY 1),
+known AS (SELECT cm.* FROM cm JOIN ends USING (series_name) WHERE m <= last - 12),
+fit AS (SELECT series_name, regr_slope(value, m) AS b, regr_intercept(value, m) AS a FROM known GROUP BY 1 HAVING count(*) > 1),
+cycles AS (
+  SELECT series_name, m % 12 AS c, avg(value - a - b * m) AS residual, arg_max(value, m) AS naive
+  FROM known JOIN fit USING (series_name) GROUP BY 1, 2),
+forecasts AS (
+  SELECT cm.series_name, value, naive, a + b * m + residual AS trend
+  FROM cm JOIN ends USING (series_name) JOIN fit USING (series_name)
+  JOIN cycles ON cycles.series_name = cm.series_name AND c = m % 12 WHERE m > last - 12),
+errors AS (
+  SELECT series_name, 'average' AS method, value - (naive + trend) / 2 AS e FROM forecasts
+  UNION ALL SELECT series_name, 'naive', value - naive FROM forecasts
+  UNION ALL SELECT series_name, 'trend', value - trend FROM forecasts),
+scores AS (SELECT series_name, method, count(*) AS n, avg(abs(e)) AS mae, avg(e * e) AS mse FROM errors GROUP BY 1, 2),
+every AS (SELECT series_name, unnest(['average', 'naive', 'trend']) AS method FROM ends)
+SELECT series_name, method, coalesce(n, 0) AS n, mae, mse,
+       mse IS NOT NULL AND row_number() OVER (PARTITION BY series_name ORDER BY mse NULLS LAST, method) = 1 AS best
+FROM every LEFT JOIN scores USING (series_name, method)"""
+
 LINE_FIT_SQL = "WITH " + _CLEAN_CTE + """,
 fit AS (
   SELECT series_name, count(*) AS n, regr_slope(value, m) AS slope, regr_intercept(value, m) AS intercept

@@ -34,8 +34,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Folder for side outputs of ``job`` (files, tables), unique per call.
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """Folder that jobs share under ``name``, the same on every call.
 
     Uses ``featurelab.output.dir`` when set, else a folder below the session's
     checkpoint folder.
@@ -43,7 +43,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     base = spark.conf.get("featurelab.output.dir", None)
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/featurelab-output"
-    return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{name}"
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Folder for side outputs of ``job`` (files, tables), unique per call."""
+    return f"{shared_dir(spark, job)}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

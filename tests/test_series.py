@@ -22,6 +22,7 @@ CASES = [
     ("series_decompose", "ADDITIVE_DECOMPOSITION_SQL"),
     ("regression_metrics", "SEASONAL_NAIVE_SQL"),
     ("linear_fit", "LINE_FIT_SQL"),
+    ("series_forecast_backtest", "FORECAST_ERROR_SQL"),
 ]
 
 
