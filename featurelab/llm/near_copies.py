@@ -5,9 +5,9 @@ A-Z lower-cased); a shorter text is one shingle. Two documents are linked when t
 Jaccard similarity reaches the threshold.
 
 1. Documents with equal sets are one node, whatever their number.
-2. 600 universal hash minima per node form 60 bands of 10. Nodes that share a band with
-   the first node of its bucket hang together in a family; a pair at the threshold of 0.85 shares
-   none with a chance of two in a million.
+2. 600 universal hash minima per node form bands, 60 of 10 at a threshold of 0.85 and 75 of 8 at 0.8.
+   Nodes that share a band with the first node of its bucket hang together in a family; the band length
+   is the longest with which a pair at the threshold shares none with a chance below one in 100,000.
 3. Within a family every pair is compared by signature. Pairs that may reach the threshold and are
    not yet connected are confirmed on the full sets. Families too large for one task are cut
    into blocks, and blocks are compared pair by pair. Only links that connect something new are returned.
@@ -32,14 +32,14 @@ from featurelab.llm.components import components
 from featurelab.session import cut_lineage, with_small_side
 from featurelab.sources.tables import read_table
 
-WIDTH, BANDS, ROWS = 5, 60, 10
+WIDTH, MINIMA = 5, 600
 BLOCK_SHINGLES = 4_000_000
 U = np.uint64
 _draw = np.random.default_rng(20)
-FACTORS = _draw.integers(0, 1 << 31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
-OFFSETS = _draw.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
-BAND_FACTORS = _draw.integers(0, 1 << 63, (BANDS, ROWS), U) * U(2) + U(1)
-BAND_OFFSETS = _draw.integers(0, 1 << 63, BANDS, U)
+FACTORS = _draw.integers(0, 1 << 31, MINIMA, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+OFFSETS = _draw.integers(0, 1 << 32, MINIMA, np.uint32)[:, None]
+BAND_FACTORS = _draw.integers(0, 1 << 63, MINIMA, U) * U(2) + U(1)
+BAND_OFFSETS = _draw.integers(0, 1 << 63, MINIMA, U)
 WORD_FACTORS = [int(x) | 1 for x in _draw.integers(0, 1 << 63, WIDTH, U)]
 
 
@@ -59,7 +59,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 def minima(items: np.ndarray) -> np.ndarray:
     """The smallest value of each universal hash function over a set."""
-    x, best = (items >> U(32)).astype(np.uint32), np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    x, best = (items >> U(32)).astype(np.uint32), np.full(MINIMA, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(x), 2048):
         hashed = FACTORS * x[at : at + 2048]
         hashed += OFFSETS
@@ -67,25 +67,36 @@ def minima(items: np.ndarray) -> np.ndarray:
     return best
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band."""
-    mixed = (signature.reshape(BANDS, ROWS).astype(U) * BAND_FACTORS).sum(1, dtype=U) + BAND_OFFSETS
+def band_length(per_100: int, missed: float = 1e-5) -> int:
+    """Most minima per band with which a pair of ``per_100`` % similarity shares no band with a chance below ``missed``."""
+    fitting = [n for n in range(1, MINIMA + 1) if MINIMA % n == 0 and (1 - (per_100 / 100) ** n) ** (MINIMA // n) < missed]
+    return max(fitting, default=1)
+
+
+def band_keys(signature: np.ndarray, length: int) -> np.ndarray:
+    """One 64-bit key per band of ``length`` minima."""
+    mixed = (signature.astype(U) * BAND_FACTORS).reshape(-1, length).sum(1, dtype=U) + BAND_OFFSETS[: MINIMA // length]
     return (mixed ^ (mixed >> U(29))) * U(0xBF58476D1CE4E5B9)
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, len(whole), 500):
-            batch = whole.slice(at, 500)
-            sets = [shingles(t.as_py()) for t in batch.column(1)]
-            sizes = np.array([len(s) for s in sets])
-            keys = [band_keys(minima(s)) if len(s) else np.zeros(0, U) for s in sets]
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2), pa.array(sizes),
-                pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], U).view(np.int64), mask=sizes == 0),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).astype(U).view(np.int64))),
-            ], names=["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
+def _measured(length: int):
+    """Set size, set id and band keys of texts, for bands of ``length`` minima."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                sets = [shingles(t.as_py()) for t in batch.column(1)]
+                sizes = np.array([len(s) for s in sets])
+                keys = [band_keys(minima(s), length) if len(s) else np.zeros(0, U) for s in sets]
+                ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0), batch.column(2), pa.array(sizes),
+                    pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], U).view(np.int64), mask=sizes == 0),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).astype(U).view(np.int64))),
+                ], names=["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
+
+    return measured
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +128,7 @@ def family_links(nodes: list[int], sets: list[np.ndarray], side: list[bool], per
     order = np.argsort(sizes, kind="stable")
     signatures = np.stack([minima(s) for s in sets])[order].astype(np.uint16)
     sizes, across, sides = sizes[order], len(set(side)) == 2, np.array(side)[order]
-    least = per_100 / 100 - 5 * (per_100 * (100 - per_100) / 1e4 / (BANDS * ROWS)) ** 0.5
+    least = per_100 / 100 - 5 * (per_100 * (100 - per_100) / 1e4 / MINIMA) ** 0.5
     root = np.arange(n)
     out = []
     for i in range(n - 1):
@@ -179,7 +190,7 @@ def near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id) per row of ``docs`` (doc_id, text); links need ``per_100`` % similarity."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     measured = cut_lineage(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _measured, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"
+        _measured(band_length(per_100)), "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"
     ))
     nodes = cut_lineage(measured.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
@@ -213,7 +224,7 @@ def near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
     )
 
 
-def without_near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
+def without_near_copies(docs: DataFrame, per_100: int = 80) -> DataFrame:
     """One document of every group of near-copies, the one with the smallest id, with all its columns."""
     found = cut_lineage(near_copies(docs, per_100))
     gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(

@@ -59,6 +59,17 @@ def test_near_copies_equal_brute_force(spark, odd_docs, no_docs):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 2, 3, 4, 6, 9, 10, 11]
 
 
+def test_near_copies_at_either_threshold(spark):
+    """Two changed words far apart leave 82 % of the shingles in common."""
+    words = [f"w{i}" for i in range(104)]
+    changed = [w + "x" if i in (20, 60) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))], "doc_id long, text string")
+    groups = {at: {r.doc_id: r.component_id for r in near_copies.near_copies(docs, at).collect()} for at in (80, 85)}
+    assert groups == {80: {1: 1, 2: 1, 3: 3}, 85: {1: 1, 2: 2, 3: 3}}
+    assert sorted(r.doc_id for r in near_copies.without_near_copies(docs).collect()) == [1, 3]
+    assert [near_copies.band_length(at) for at in (80, 85)] == [8, 10]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
