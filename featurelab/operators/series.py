@@ -87,17 +87,6 @@ def month_index(period: Column) -> Column:
     return ((F.year(period) - 1900) * 12 + F.month(period) - 1).cast("int")
 
 
-def write_clean(clean: DataFrame, path: str) -> None:
-    """Write the clean table partitioned by series; a rerun replaces the series it holds."""
-    spark = clean.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clean.repartition("series_name").write.mode("overwrite").partitionBy("series_name").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def profile(clean: DataFrame) -> DataFrame:
     agg = clean.groupBy("series_name").agg(
         F.min("period").alias("start"), F.max("period").alias("end"), F.count(F.lit(1)).alias("n_obs")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import session
 from ..operators import registry as R
 from ..sources.tables import read_table
+from .stored import replace_tables, stored_tables
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -23,15 +24,13 @@ def current_registry(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
 def registry_current_state(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Current record of every data set and model; bad events written to a quarantine table.
 
-    The registry table is rewritten whole from the log, so a rerun gives the
-    same table (idempotent).
+    The stored registry and quarantine are built whole from the log, and a rerun replaces them.
     """
     current, quarantine = current_registry(spark, base)
     current = session.cut_lineage(current)
-    target = out_dir or session.output_dir(spark, "registry_current_state")
-    if target:
-        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-        current.repartition("kind", "name").write.mode("overwrite").parquet(f"{target}/registry")
+    replace_tables(
+        stored_tables(spark, "registry_current_state", base, out_dir), {"registry": current, "quarantine": quarantine}
+    )
     return current
 
 
@@ -48,10 +47,10 @@ def registry_copy(spark: SparkSession, base: str,
     """Copy chosen models and the data sets they reference into a target registry."""
     current, _ = current_registry(spark, base)
     result = session.cut_lineage(R.copy_records(current, list(names), target, overwrite))
-    dest = out_dir or session.output_dir(spark, "registry_copy")
-    if dest:
-        result.write.mode("overwrite").parquet(f"{dest}/registry")
-        R.stored_files(result.where("source = 'copied'")).write.mode("overwrite").parquet(f"{dest}/files_to_copy")
+    replace_tables(
+        stored_tables(spark, "registry_copy", base, out_dir),
+        {"registry": result, "files_to_copy": R.stored_files(result.where("source = 'copied'"))},
+    )
     return result
 
 

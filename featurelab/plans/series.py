@@ -9,6 +9,7 @@ from .. import session
 from ..operators import seasonal
 from ..operators import series as S
 from ..sources.tables import read_table
+from .stored import replace_tables, stored_tables
 
 
 def _obs(spark: SparkSession, base: str) -> DataFrame:
@@ -29,12 +30,16 @@ def parse_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def series_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Clean monthly series (latest correction per month); bad rows are written to a quarantine table."""
+    """Clean monthly series (latest correction per month), stored by series next to a quarantine table of bad rows.
+
+    A rerun replaces both tables.
+    """
     clean, quarantine = S.ingest(_obs(spark, base))
-    target = out_dir or session.output_dir(spark, "series_ingest")
-    if target:
-        quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-        S.write_clean(clean, f"{target}/series")
+    clean = session.cut_lineage(clean)
+    replace_tables(
+        stored_tables(spark, "series_ingest", base, out_dir),
+        {"series": clean.repartition("series_name"), "quarantine": quarantine}, {"series": ("series_name",)},
+    )
     return clean.select("series_name", "period", "value", "unit", "obs_id")
 
 
