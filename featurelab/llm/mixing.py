@@ -4,15 +4,15 @@ Every source has a weight and may be repeated at most ``max_epochs`` times. The
 common level rises until the targets ``min(max_epochs * size, level * weight)`` fill
 the budget; what a capped source can't take goes to the others in proportion to their
 weights. A document then appears once per whole epoch of its source, and a seeded
-share of the documents once more for the fraction that is left.
+choice of the documents once more for the fraction that is left, until no other document fits.
 
 Only DataFrame functions are used. Per source, one row of figures is kept; documents
 are never ranked within a source: 4,096 hash ranges per source are summed, and only the
-documents of the one range where the fraction ends are ordered.
+documents of the one range where a step of the choice ends are ordered.
 
 Defined cases: a null text has size 0; a null source is a source of its own, last in
 order; a source without words has target 0; repeated rows share one draw, so they are
-taken together; an empty table gives an empty mix.
+taken together; of documents without words the fraction takes its share; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from featurelab.functions.ranking import global_index
 from featurelab.session import cut_lineage, with_small_side
 from featurelab.sources.tables import read_table
 
-FILL_ROUNDS = 3
+STEPS = "array<struct<most:double,end:long,single:long>>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -66,41 +66,40 @@ def fill_targets(sources: DataFrame, max_epochs: float = 3.0, budget: float | No
 
 
 def repetition_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole epochs, and which draws are taken once more.
+    """Per source: whole epochs, and which documents are taken once more.
 
-    ``docs`` is what :func:`measured` returns. The fraction of an epoch takes the documents
-    with the smallest draws while they fit, then, a few times, the largest other document that
-    still fits what is missing.
+    ``docs`` is what :func:`together` returns. The fraction of an epoch is filled in ``steps`` until no other
+    document fits. A step passes over documents larger than what is missing and takes the others in the order of
+    their draws up to the first that no longer fits; after the first step, a single document that
+    fills more than half of what is missing goes before. So each later step at least halves it, and there are few.
     """
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = targets.withColumn("whole", F.floor(epochs)).withColumn(
-        "want", F.col("target") - F.col("whole") * F.col("source_size")
-    )
+    plan = cut_lineage(targets.withColumn("whole", F.floor(epochs)).withColumn("share", epochs - F.col("whole")).withColumn(
+        "missing", F.col("target") - F.col("whole") * F.col("source_size")).withColumn("steps", F.array().cast(STEPS)))
     upto = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, 0)
-    spans = docs.groupBy("source", "span").agg(F.sum("size").alias("words")).withColumn("upto", F.sum("words").over(upto))
-    plan = _join(spans, plan, "source").where(F.col("upto") > F.col("want")).groupBy("source").agg(
-        F.min(F.struct("span", (F.col("want") - F.col("upto") + F.col("words")).alias("left"))).alias("end")
-    ).join(with_small_side(plan.withColumnRenamed("source", "_s")), F.col("source").eqNullSafe(F.col("_s")), "right").select(
-        F.col("_s").alias("source"), "source_size", "weight", "target", "whole",
-        F.col("end.span").alias("end_span"), F.col("end.left").alias("left"),
-    )
-    plan = cut_lineage(plan)
-    peers = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0)
-    last = _join(docs.select("source", "span", "draw", "size"), plan, "source").where(F.col("span") == F.col("end_span")).withColumn(
-        "sum", F.sum("size").over(peers)
-    ).where(F.col("sum") <= F.col("left")).groupBy("source").agg(F.max(F.struct("draw", "sum")).alias("cut"))
-    plan = cut_lineage(_join(plan, last, "source", "left").select(
-        *plan.columns, F.col("cut.draw").alias("end_draw"), (F.col("left") - F.coalesce(F.col("cut.sum"), F.lit(0))).alias("missing"),
-        F.array().cast("array<long>").alias("more"),
-    ))
-    for _ in range(FILL_ROUNDS):
-        fitting = _join(docs.select("source", "span", "draw", "size"), plan, "source").where(
-            ~_taken_once_more() & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
-        ).groupBy("source").agg(F.max(F.struct("size", "draw")).alias("best"))
-        gap = (F.col("missing") - F.coalesce(F.col("best.size"), F.lit(0))).alias("missing")
-        more = F.when(F.col("best").isNull(), F.col("more")).otherwise(F.concat("more", F.array("best.draw"))).alias("more")
-        plan = cut_lineage(_join(plan, fitting, "source", "left").select(*[c for c in plan.columns if c not in ("missing", "more")], gap, more))
-    return plan
+    in_order = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    least = 0.0
+    while True:
+        rest = _join(docs, plan.select("source", "missing", "steps"), "source").where(
+            (F.col("size") > 0) & (F.col("size") <= F.col("missing")) & ~_in_steps(F.col("size")))
+        spans = rest.groupBy("source", "span", "missing").agg(F.sum("size").alias("words"), F.max(F.struct("size", "draw")).alias("largest"))
+        over = F.sum("words").over(upto) - F.col("missing")
+        now = cut_lineage(spans.withColumn("over", over).groupBy("source", "missing").agg(
+            F.sum("words").alias("words"), F.max("largest").alias("largest"),
+            F.min(F.when(F.col("over") > 0, F.struct("span", (F.col("words") - F.col("over")).alias("left")))).alias("last"),
+        ).withColumn("single", F.lit(least > 0) & (F.col("largest.size") > F.col("missing") * least)))
+        if not now.limit(1).count():
+            return plan.drop("missing")
+        ends = now.where("not single and last is not null").select("source", F.col("last.span").alias("last_span"), F.col("last.left").alias("left"))
+        summed = _join(rest, ends, "source").where("span = last_span").withColumn("sum", F.sum("size").over(in_order))
+        ends = summed.where("sum > left").groupBy("source").agg(F.min(F.struct("draw", (F.col("left") - F.col("sum") + F.col("size")).alias("gap"))).alias("end"))
+        step = F.struct(F.col("missing").alias("most"), F.col("end.draw").alias("end"), F.when(F.col("single"), F.col("largest.draw")).alias("single"))
+        gap = F.when(F.col("single"), F.col("missing") - F.col("largest.size")).otherwise(F.coalesce("end.gap", F.col("missing") - F.col("words")))
+        taken = _join(now, ends, "source", "left").select("source", gap.alias("gap"), step.cast(STEPS[6:-1]).alias("step"))
+        plan = cut_lineage(_join(plan, taken, "source", "left").select(
+            *[c for c in plan.columns if c not in ("missing", "steps")], F.coalesce("gap", "missing").alias("missing"),
+            F.when(F.col("step").isNull(), F.col("steps")).otherwise(F.concat("steps", F.array("step"))).alias("steps")))
+        least = 0.5
 
 
 def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -109,24 +108,37 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> Da
     return left.join(side, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
-def _taken_once_more() -> Column:
-    """The plan takes the row in the fraction of an epoch that follows the whole ones."""
-    ends_here = (F.col("span") == F.col("end_span")) & (F.col("draw") <= F.col("end_draw"))
-    return F.coalesce(F.col("span") < F.col("end_span"), F.lit(False)) | F.coalesce(ends_here, F.lit(False)) | F.coalesce(
-        F.array_contains("more", F.col("draw")), F.lit(False))
+def _in_steps(size: Column) -> Column:
+    """One of the plan's steps takes the document of ``size`` words."""
+    draw = F.col("draw")
+    return F.exists("steps", lambda s: F.when(s["single"].isNotNull(), draw == s["single"]).otherwise(
+        (size <= s["most"]) & (s["end"].isNull() | (draw < s["end"]))))
+
+
+def _taken_once_more(size: Column) -> Column:
+    """The plan takes the row, whose repeats have ``size`` words together, in the fraction of an epoch that follows the whole ones."""
+    return F.when(size > 0, _in_steps(size)).otherwise(F.col("draw") / F.lit(2.0**64) + 0.5 < F.col("share"))
+
+
+def together(docs: DataFrame) -> DataFrame:
+    """(source, span, draw, size, n) of what :func:`measured` returns: repeated rows as one document with the words of all."""
+    return docs.groupBy("source", "span", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
 
 
-def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def with_copies(docs: DataFrame, units: DataFrame, plan: DataFrame) -> DataFrame:
     """Append ``copies`` (times that the mix repeats the document), ``source_size`` and ``target``."""
-    return _join(docs, plan, "source").withColumn("copies", F.col("whole") + _taken_once_more().cast("long"))
+    repeated = with_small_side(units.where("n > 1").select(F.col("source").alias("_source"), F.col("draw").alias("_draw"), F.col("size").alias("_size")))
+    same = (F.col("draw") == F.col("_draw")) & F.col("source").eqNullSafe(F.col("_source"))
+    taken = _taken_once_more(F.coalesce("_size", "size"))
+    return _join(docs.join(repeated, same, "left"), plan, "source").withColumn("copies", F.col("whole") + taken.cast("long"))
 
 
 def mixture(docs: DataFrame, max_epochs: float = 3.0, seed: int = 17, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """(row, size, source_size, target, copies) per document."""
     rows = measured(docs, seed)
-    figures = cut_lineage(rows.drop("row"))
-    sources = cyclic_weights(figures.groupBy("source").agg(F.sum("size").alias("source_size")), cycle)
-    return with_copies(rows, repetition_plan(figures, fill_targets(sources, max_epochs)))
+    units = cut_lineage(together(rows))
+    sources = cyclic_weights(units.groupBy("source").agg(F.sum("size").alias("source_size")), cycle)
+    return with_copies(rows, units, repetition_plan(units, fill_targets(sources, max_epochs)))
 
 
 def mixed_documents(docs: DataFrame, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:

@@ -88,6 +88,24 @@ def test_mix_hits_its_targets(spark, small, odd_docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mix_goes_on_until_no_document_fits(spark):
+    """A long text with the smallest draw is passed over; whatever is left out is larger than what is missing."""
+    draw = random.Random(5)
+    sizes = {"long first": [100_000] + [100] * 1000, "falling": [n for i in range(40) for n in (1, 500 - i)], None: [draw.randint(1, 3000) for _ in range(500)]}
+    wanted = {"long first": 90_000.0, "falling": 500.0, None: 70_000.5}
+    rows = [(s, n, (i - 300) << 50) for s, all_sizes in sizes.items() for i, n in enumerate(all_sizes)]
+    rows.append((None, sizes[None][-1], rows[-1][2]))  # a repeated row
+    docs = spark.createDataFrame(rows, "source string, size long, draw long").selectExpr("*", "shiftright(draw, 52) as span")
+    targets = spark.createDataFrame([(s, sum(r[1] for r in rows if r[0] == s), wanted[s]) for s in sizes], "source string, source_size long, target double")
+    units = mixing.together(docs)
+    got = mixing.with_copies(docs, units, mixing.repetition_plan(units, targets)).collect()
+    assert len(got) == len(rows)
+    for source, want in wanted.items():
+        missing = want - sum(r["size"] for r in got if r.source == source and r.copies)
+        assert 0 <= missing < min(r["size"] for r in got if r.source == source and not r.copies)
+        assert missing == 0 or source != "long first"
+
+
 def test_capped_sources_hand_their_rest_on(spark):
     sources = spark.createDataFrame([("a", 10, 1.0), ("b", 1000, 1.0), ("c", 2000, 2.0), (None, 0, 3.0)], "source string, source_size long, weight double")
     got = {r.source: r.target for r in mixing.fill_targets(sources).collect()}
