@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: (text before, value, text after, path, is a secret); {40} stands for 40 hexadecimal digits and so on.
+#: (text before, value, text after, path, is a secret); {40} stands for 40 hexadecimal digits, {b40} for base64,
+#: {l8} for letters, {d4} for digits, {w} for a common word.
 EXAMPLES = [
     ('token = "', "{40}", '"', "", 1), ("api_key: ", "{32}", "\n", "config/settings.yml", 1), ("secret='", "{b40}", "'", "src/app.py", 1),
     ("AWS_SECRET_ACCESS_KEY=", "{b40}", "\n", ".env", 1), ("Authorization: Bearer ", "{b64}", '"', "client.js", 1),
@@ -21,7 +22,14 @@ EXAMPLES = [
     ('token = "', "your-access-token-here-{d2}", '"', "README.md", 0), ("password: ", "example_password_{d4}", "\n", "docs/setup.md", 0),
     ('api_key = "', "test_key_{d8}_sample", '"', "tests/test_client.py", 0), ("secret = ", "xxxxxxxxxxxxxxxx{d2}", "\n", "", 0),
     ("def ", "test_user_can_change_password_{d2}", "():", "tests/test_user.py", 0), ("", "----------------{d2}", "", "", 0),
+    ('password = "', "{l6}!{d2}", '"', "", 1), ("password: ", "{l4}@{d4}#{l2}", "\n", "config.yml", 1), ("the password is ", "{l6}{d2}!", " and", "", 1),
+    ("DB_PASSWORD=", "{l8}", "\n", ".env", 1), ("pwd='", "{l4}{d2}", "'", "", 1), ("password ", "{l4}-{d4}!{l4}", " for", "", 1),
+    ("api_key = ", "{l24}", "\n", "", 1), ('secret: "', "{l40}", '"', "", 1), ('passphrase = "', "{w} {w} {l6} {d2}", '"', "", 1),
+    ("the secret ", "{w}", " of", "", 0), ("a token ", "{w}", " the", "", 0), ("the password is ", "{w}", " and", "", 0), ("author: ", "{w}", " ", "", 0),
+    ("authors ", "{w}", ", ", "", 0), ("password: ", "{w}", " to", "docs/setup.md", 0), ("the ", "{w}{w}{w}{w}", " of", "", 0), ("see ", "{w}/{w}/{w}/{w}", " ", "", 0),
+    ("def ", "{w}_{w}_{w}_{w}", "(", "src/app.py", 0), ("a ", "{w}-{w}-{w}-{w}", " ", "", 0), ("", "--------------------", "\n", "", 0), ("", "aaaaaaaaaaaaaaaaaaaaaaaa", "", "", 0),
 ]
+COMMON = ("required", "garden", "changed", "between", "language", "people", "Smith", "until", "number", "which", "simple", "is", "of", "with", "water", "country")
 
 
 def made_findings(spark: SparkSession, per_example: int = 100) -> DataFrame:
@@ -40,4 +48,11 @@ def made_findings(spark: SparkSession, per_example: int = 100) -> DataFrame:
         value = F.replace(value, F.lit(f"{{b{n}}}"), F.substring(letters, 1, n))
     for n in (2, 4, 8, 16, 18):
         value = F.replace(value, F.lit(f"{{d{n}}}"), F.substring(digits, 1, n))
+    plain = F.translate(letters, "0123456789+/", "")
+    for n in (2, 4, 6, 8, 24, 40):
+        value = F.replace(value, F.lit(f"{{l{n}}}"), F.substring(plain, 1, n))
+    common = F.array(*[F.lit(w) for w in COMMON])
+    for i in range(4):  # each place has a word of its own
+        word = F.get(common, F.pmod(F.xxhash64("id", F.lit(i)), F.lit(len(COMMON))).cast("int"))
+        value = F.regexp_replace(value, F.lit(r"^(.*?)\{w\}"), F.concat(F.lit("$1"), word))
     return rows.select("e.before", value.alias("candidate"), "e.after", "e.path", "e.is_secret")

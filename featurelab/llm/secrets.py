@@ -1,7 +1,7 @@
 """Find secrets in texts: a broad pattern proposes, a random forest rejects false positives.
 
-A candidate is a run of at least 16 characters of a key alphabet with a digit in it. The forest
-judges its length, how often the kind of character changes, how much of it common words cover, the
+A candidate is a run of at least 16 characters of a key alphabet, or any value that follows a secret word
+such as "password", whatever its length and characters. The forest judges its length, how often the kind of character changes, how much of it common words cover, the
 path, and the words next to it; it learns from labelled findings. The fitted trees become
 one SQL expression, so a scan is a single pass over the texts without a shuffle.
 
@@ -22,13 +22,21 @@ from featurelab.llm.secret_examples import made_findings
 from featurelab.sources.tables import read_table
 
 KEY = "A-Za-z0-9+/_=-"
-CANDIDATE = f"(?<![{KEY}])(?=[A-Za-z+/_=-]*+[0-9])[{KEY}]{{16,}}+"
+NAMES = "token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
+#: A name with a secret word in it, and what stands between it and its value. Without a sign between them, the next word is the value unless it is a name itself.
+NAMED = (f"(?<![\\w.-])[\\w.-]{{0,40}}?(?i:{NAMES})[\\w.-]{{0,20}}+[\"']?[ \\t]{{0,8}}+(?:(?:=>|:=|==?|:|is[ \\t])[ \\t]{{0,8}}+(?:(?i:bearer|basic|token)[ \\t]+)?"
+         f"|(?<=[ \\t])(?!is[ \\t]|[\\w.-]{{0,40}}?(?i:{NAMES})|[\\w.-]{{1,60}}+[\"']?[ \\t]{{0,8}}[=:]))")
+#: A quoted value ends at its quote; any other at white space, a quote, or the next parameter of a URL, without the punctuation of the sentence.
+VALUE = "(?:(?<=\")[^\"\\r\\n]++(?=\")|(?<=')[^'\\r\\n]++(?=')|[^\\s\"'<>=:][^\\s\"'<>]*?(?=&[\\w.-]{1,40}=|[,;.)\\]}]{0,3}+(?:[\\s\"'<>]|\\z)))"
+#: Group 1 is the name before a value, empty for a run of key characters.
+CANDIDATE = f"({NAMED}[\"']?){VALUE}|(?<![{KEY}])[{KEY}]{{16,}}+"
 NEIGHBOURS = 60
 #: Words that names and placeholders are made of.
 WORDS = ("access|account|admin|api|app|background|build|change|class|client|config|data|default|demo|example|file|final|get|header|here|home|image"
          "|index|key|list|main|name|note|page|password|path|private|public|release|sample|secret|server|set|static|style|test|token|user|value"
          "|version|xxx+|your|---+|___+|===+")
-SECRET_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|private.?key|auth|bearer|credential)"
+SECRET_WORDS = f"(?i)({NAMES})"
+ASSIGNED = f"(?i)({NAMES})[\\w.-]*[\"']?\\s*(=>|:=|==?|:)\\s*[\"']?$"
 OTHER_WORDS = r"(?i)(sha-?\d|md5|checksum|commit|digest|integrity|revision|uuid|guid|hash)"
 SIDE_PATHS = r"(?i)(test|example|sample|fixture|doc|readme|lock|\.min\.)"
 
@@ -47,6 +55,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
         1 - F.length(F.regexp_replace(F.lower(candidate), WORDS, "")) / n,
         flag(candidate.rlike("^[0-9a-fA-F]+$")), flag(before.rlike(SECRET_WORDS)), flag(before.rlike(OTHER_WORDS)),
         flag(before.rlike("[=:>]\\s*[\"']?$")), flag(after.rlike("^[\"']")), flag(path.rlike(SIDE_PATHS)),
+        flag(before.rlike(ASSIGNED)), flag(candidate.rlike("^[A-Za-z]?[a-z]*$")), F.length(F.regexp_replace(candidate, "[A-Za-z0-9]", "")) / n,
     )
 
 
@@ -82,7 +91,14 @@ def scanned(text: str | Column, path: Column, model) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     nothing = F.lit("")
     path = F.coalesce(path, nothing)
-    cut = F.struct(F.split(text, CANDIDATE, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"))
+    names, found = (F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(group)) for group in (1, 0))
+    cut = F.struct(F.split(text, CANDIDATE, -1).alias("between"), names.alias("names"), found.alias("found"))
+
+    def parted(x: Column) -> Column:
+        """A name belongs to the text before its value."""
+        return F.struct(
+            F.transform(x["between"], lambda p, i: F.concat(p, F.coalesce(F.get(x["names"], i), nothing))).alias("pieces"),
+            F.zip_with(x["found"], x["names"], lambda c, name: F.substring(c, F.length(name) + 1, F.length(c))).alias("found"))
 
     def judged(x: Column) -> Column:
         seen = F.transform(x["found"], lambda c, i: F.struct(c.alias("candidate"), features(
@@ -90,7 +106,7 @@ def scanned(text: str | Column, path: Column, model) -> Column:
         return F.struct(x["pieces"].alias("pieces"), F.transform(
             seen, lambda f: F.struct(f["candidate"].alias("candidate"), votes(model, f["figures"]).alias("score"))).alias("findings"))
 
-    return let(cut, judged)
+    return let(let(cut, parted), judged)
 
 
 def masked(text: str | Column, path: Column, model, threshold: float = 0.5, mask: str = "[SECRET]") -> Column:

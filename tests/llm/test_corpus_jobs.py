@@ -227,6 +227,17 @@ def test_secrets_are_masked_and_nothing_else(spark, no_docs):
     assert secrets.without_secrets(no_docs).columns == no_docs.columns
 
 
+def test_any_value_after_a_secret_word_is_judged(spark):
+    # Made up for the test: these values open nothing.
+    texts = {
+        'password = "kRw!82"': 'password = "[SECRET]"', "DB_PASSWORD=tRmq@4471#x\nnext": "DB_PASSWORD=[SECRET]\nnext",
+        "api_key: QwhTzRmKpLxVbNcYdGfJsAeU\n": "api_key: [SECRET]\n", "the secret garden of people": "the secret garden of people",
+        "internationalization of telecommunications": "internationalization of telecommunications",
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert [r.text for r in secrets.without_secrets(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_votes_equal_the_forest(spark):
     from pyspark.ml.functions import vector_to_array
     from pyspark.sql import functions as F
