@@ -25,9 +25,13 @@ EXAMPLES = [
     ('password = "', "{l6}!{d2}", '"', "", 1), ("password: ", "{l4}@{d4}#{l2}", "\n", "config.yml", 1), ("the password is ", "{l6}{d2}!", " and", "", 1),
     ("DB_PASSWORD=", "{l8}", "\n", ".env", 1), ("pwd='", "{l4}{d2}", "'", "", 1), ("password ", "{l4}-{d4}!{l4}", " for", "", 1),
     ("api_key = ", "{l24}", "\n", "", 1), ('secret: "', "{l40}", '"', "", 1), ('passphrase = "', "{w} {w} {l6} {d2}", '"', "", 1),
+    ("", "{40}", "", "", 1), ("DEPLOY=", "{40}", "\n", ".env", 1), ("export SIGNING_KEY=", "{b40}", "\n", "run.sh", 1), ("https://host.example/v1?key=", "{32}", "&page=2", "", 1),
+    ("{b60}\n", "{b64}", "\n{b60}", "", 1), ("-----BEGIN RSA PRIVATE KEY-----\n", "{b64}", "\n{b60}", "", 1), ("{b60}\n", "{b24}==", "\n-----END RSA PRIVATE KEY-----", "", 1),
+    ("we use ", "ghp_{b36}", " for", "", 1), ("with ", "{b40}", " in", "", 1), ("that ", "{40}", " was", "", 1),
     ("the secret ", "{w}", " of", "", 0), ("a token ", "{w}", " the", "", 0), ("the password is ", "{w}", " and", "", 0), ("author: ", "{w}", " ", "", 0),
     ("authors ", "{w}", ", ", "", 0), ("password: ", "{w}", " to", "docs/setup.md", 0), ("the ", "{w}{w}{w}{w}", " of", "", 0), ("see ", "{w}/{w}/{w}/{w}", " ", "", 0),
     ("def ", "{w}_{w}_{w}_{w}", "(", "src/app.py", 0), ("a ", "{w}-{w}-{w}-{w}", " ", "", 0), ("", "--------------------", "\n", "", 0), ("", "aaaaaaaaaaaaaaaaaaaaaaaa", "", "", 0),
+    ("", "a" * 300, "", "", 0), ("", "x" * 60, "", "", 0), ("", "0" * 64, "", "", 0), ("", "ab" * 40, "", "", 0), ("", "-" * 120, "", "", 0),
 ]
 COMMON = ("required", "garden", "changed", "between", "language", "people", "Smith", "until", "number", "which", "simple", "is", "of", "with", "water", "country")
 
@@ -55,4 +59,6 @@ def made_findings(spark: SparkSession, per_example: int = 100) -> DataFrame:
     for i in range(4):  # each place has a word of its own
         word = F.get(common, F.pmod(F.xxhash64("id", F.lit(i)), F.lit(len(COMMON))).cast("int"))
         value = F.regexp_replace(value, F.lit(r"^(.*?)\{w\}"), F.concat(F.lit("$1"), word))
-    return rows.select("e.before", value.alias("candidate"), "e.after", "e.path", "e.is_secret")
+    line = F.substring(F.translate(F.base64(F.unhex(F.sha2(F.concat(seed, F.lit(" line")), 512))), "\r\n=", ""), 1, 60)
+    before, after = (F.replace(F.col(f"e.{side}"), F.lit("{b60}"), line).alias(side) for side in ("before", "after"))
+    return rows.select(before, value.alias("candidate"), after, "e.path", "e.is_secret")

@@ -21,16 +21,18 @@ from featurelab.functions.arrays import let
 from featurelab.llm.secret_examples import made_findings
 from featurelab.sources.tables import read_table
 
-KEY = "A-Za-z0-9+/_=-"
+KEY = "A-Za-z0-9+/_-"
 NAMES = "token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
 #: A name with a secret word in it, and what stands between it and its value. Without a sign between them, the next word is the value unless it is a name itself.
 NAMED = (f"(?<![\\w.-])[\\w.-]{{0,40}}?(?i:{NAMES})[\\w.-]{{0,20}}+[\"']?[ \\t]{{0,8}}+(?:(?:=>|:=|==?|:|is[ \\t])[ \\t]{{0,8}}+(?:(?i:bearer|basic|token)[ \\t]+)?"
          f"|(?<=[ \\t])(?!is[ \\t]|[\\w.-]{{0,40}}?(?i:{NAMES})|[\\w.-]{{1,60}}+[\"']?[ \\t]{{0,8}}[=:]))")
 #: A quoted value ends at its quote; any other at white space, a quote, or the next parameter of a URL, without the punctuation of the sentence.
 VALUE = "(?:(?<=\")[^\"\\r\\n]++(?=\")|(?<=')[^'\\r\\n]++(?=')|[^\\s\"'<>=:][^\\s\"'<>]*?(?=&[\\w.-]{1,40}=|[,;.)\\]}]{0,3}+(?:[\\s\"'<>]|\\z)))"
-#: Group 1 is the name before a value, empty for a run of key characters.
-CANDIDATE = f"({NAMED}[\"']?){VALUE}|(?<![{KEY}])[{KEY}]{{16,}}+"
+#: Group 1 is the name before a value, empty for a run of key characters. Of those, '=' is only padding at the end.
+CANDIDATE = f"({NAMED}[\"']?){VALUE}|(?<![{KEY}])[{KEY}]{{16,}}+(?:==?(?![=\"'{KEY}]))?"
 NEIGHBOURS = 60
+#: So many pieces with their candidates have NEIGHBOURS characters at least, as each has a name and a value or 16 characters.
+REACH = 15
 #: Words that names and placeholders are made of.
 WORDS = ("access|account|admin|api|app|background|build|change|class|client|config|data|default|demo|example|file|final|get|header|here|home|image"
          "|index|key|list|main|name|note|page|password|path|private|public|release|sample|secret|server|set|static|style|test|token|user|value"
@@ -100,13 +102,26 @@ def scanned(text: str | Column, path: Column, model) -> Column:
             F.transform(x["between"], lambda p, i: F.concat(p, F.coalesce(F.get(x["names"], i), nothing))).alias("pieces"),
             F.zip_with(x["found"], x["names"], lambda c, name: F.substring(c, F.length(name) + 1, F.length(c))).alias("found"))
 
+    def with_sides(x: Column) -> Column:
+        """Ends and beginnings of each piece with its candidate, as much of them as a neighbour can see."""
+        whole = F.zip_with(x["pieces"], x["found"], lambda p, c: F.struct(
+            F.right(F.concat(F.right(p, F.lit(NEIGHBOURS)), F.coalesce(c, nothing)), F.lit(NEIGHBOURS)).alias("end"),
+            F.left(F.concat(F.left(p, F.lit(NEIGHBOURS)), F.left(F.coalesce(c, nothing), F.lit(NEIGHBOURS))), F.lit(NEIGHBOURS)).alias("start")))
+        return F.struct(x["pieces"].alias("pieces"), x["found"].alias("found"), whole["end"].alias("ends"), whole["start"].alias("starts"))
+
     def judged(x: Column) -> Column:
-        seen = F.transform(x["found"], lambda c, i: F.struct(c.alias("candidate"), features(
-            c, F.right(F.get(x["pieces"], i), F.lit(NEIGHBOURS)), F.left(F.get(x["pieces"], i + 1), F.lit(NEIGHBOURS)), path).alias("figures")))
+        def before(i: Column) -> Column:
+            first = F.greatest(i - REACH, F.lit(0))
+            return F.right(F.concat(F.array_join(F.slice(x["ends"], first + 1, i - first), ""), F.right(F.get(x["pieces"], i), F.lit(NEIGHBOURS))), F.lit(NEIGHBOURS))
+
+        def after(i: Column) -> Column:
+            return F.left(F.array_join(F.slice(x["starts"], i + 2, F.lit(REACH)), ""), F.lit(NEIGHBOURS))
+
+        seen = F.transform(x["found"], lambda c, i: F.struct(c.alias("candidate"), features(c, before(i), after(i), path).alias("figures")))
         return F.struct(x["pieces"].alias("pieces"), F.transform(
             seen, lambda f: F.struct(f["candidate"].alias("candidate"), votes(model, f["figures"]).alias("score"))).alias("findings"))
 
-    return let(let(cut, parted), judged)
+    return let(let(let(cut, parted), with_sides), judged)
 
 
 def masked(text: str | Column, path: Column, model, threshold: float = 0.5, mask: str = "[SECRET]") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -238,6 +239,19 @@ def test_any_value_after_a_secret_word_is_judged(spark):
     assert [r.text for r in secrets.without_secrets(docs).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_secrets_without_a_secret_word_before_them(spark):
+    # Made up for the test: these values open nothing.
+    key = hashlib.sha1(b"made up too").hexdigest()
+    lines = [base64.b64encode(hashlib.sha512(bytes([i])).digest()).decode()[:64] for i in range(6)]
+    texts = {
+        f"API_KEY={key}\nDEBUG=1": "API_KEY=[SECRET]\nDEBUG=1", f"export DEPLOY={key}\n": "export DEPLOY=[SECRET]\n",
+        f"see https://host.example/?key={key}&page=2": "see https://host.example/?key=[SECRET]&page=2", key: "[SECRET]",
+        "\n".join(lines): "\n".join(["[SECRET]"] * 6), f"commit {key} fixed it": f"commit {key} fixed it",
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert [r.text for r in secrets.without_secrets(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_votes_equal_the_forest(spark):
     from pyspark.ml.functions import vector_to_array
     from pyspark.sql import functions as F
