@@ -6,12 +6,14 @@ and back-off weights are grouped sums and joins over sharded tables. The finishe
 sorted shards in the shared folder; a task joins the distinct runs of its documents with one
 shard at a time, so neither texts nor the whole model are moved or held.
 
-A document is kept if its perplexity is at most the ``quantile`` of the trusted
-documents of its language; a language without trusted documents uses that of all trusted ones.
+A hash of the id deals the documents into two folds, and each fold is scored by a model of the trusted
+documents in the other, so that trusted and other documents are equally new to it. A document is kept if
+its perplexity is at most the ``quantile`` of the trusted documents of its language; a language with
+fewer than 30 of them uses that of all trusted ones.
 
 Defined cases: null and empty texts have perplexity null and are not kept; a null language is
 a language of its own; null labels are not trusted; without trusted text every perplexity is null and
-nothing is kept; repeated rows count as often as they occur.
+nothing is kept; with trusted text in one fold only, its model scores both; repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from featurelab.sources.tables import read_table
 ORDER, BITS = 5, 12
 CHUNK_CHARS = 4_000_000
 SHARD_ROWS = 4_000_000
+FEWEST = 30
 
 
 def runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,14 +177,18 @@ def with_perplexity(docs: DataFrame, files: list[list[str]]) -> DataFrame:
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, folder: str, quantile: float = 0.995) -> DataFrame:
-    """(doc_id, lang, perplexity, threshold, kept) of (doc_id, lang, text) by a model of the documents in ``trusted_ids``."""
+    """(doc_id, lang, perplexity, threshold, kept) of (doc_id, lang, text) by models of the documents in ``trusted_ids``."""
     trusted_ids = with_small_side(trusted_ids.select("doc_id").distinct(), 1 << 22)
-    files = write_model(fit(docs.join(trusted_ids, "doc_id", "left_semi")), folder)
-    scores = cut_lineage(with_perplexity(docs, files))
+    fold = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(2))
+    learnt = docs.join(trusted_ids, "doc_id", "left_semi")
+    models = [write_model(fit(learnt.where(fold != i)), f"{folder}/{i}") for i in (0, 1)]
+    scores = cut_lineage(with_perplexity(docs.where(fold == 0), models[0] if models[0][0] else models[1]).unionByName(
+        with_perplexity(docs.where(fold == 1), models[1] if models[1][0] else models[0])))
     trusted = scores.join(trusted_ids, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     overall = trusted.agg(limit).first()[0]
-    limits = with_small_side(trusted.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("threshold")))
+    limits = with_small_side(trusted.groupBy(F.col("lang").alias("_lang")).agg(
+        F.when(F.count("perplexity") >= FEWEST, limit).alias("threshold")))
     return scores.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
         "doc_id", "lang", "perplexity", F.coalesce("threshold", F.lit(overall).cast("double")).alias("threshold"),
     ).withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))

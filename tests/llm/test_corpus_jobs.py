@@ -212,6 +212,15 @@ def test_quality_keeps_usual_texts(spark, small, odd_docs, tmp_path):
     assert rows[1].perplexity is None and not rows[2].kept and rows[6].kept
 
 
+def test_unseen_texts_are_kept_in_a_language_with_one_trusted_text(spark, tmp_path):
+    draw = random.Random(8)
+    words = [a + b + c for a in "bdfglm" for b in ("an", "el", "ori", "u", "ast") for c in ("", "en", "is")]
+    docs = spark.createDataFrame(
+        [(i, "en" if i < 60 else "de", " ".join(draw.choice(words) for _ in range(60))) for i in range(200)], "doc_id long, lang string, text string")
+    rows = quality.judged(docs, docs.where("doc_id <= 60"), str(tmp_path)).where("doc_id > 60").toPandas()
+    assert len(rows) == 139 and rows.kept.mean() > 0.9
+
+
 def test_model_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([("abab abc abd bca",), ("cab bad dab abba",)], "text string")
     tables = quality.fit(texts)
