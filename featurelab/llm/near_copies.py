@@ -187,7 +187,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, component_id) per row of ``docs`` (doc_id, text); links need ``per_100`` % similarity."""
+    """(doc_id, text_hash, n_shingles, component_id, group) per row of ``docs`` (doc_id, text); links need ``per_100`` % similarity.
+
+    ``group`` tells groups apart whatever their ids; it is null for texts without words.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     measured = cut_lineage(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         _measured(band_length(per_100)), "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>"
@@ -218,24 +221,29 @@ def near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
         "root", F.coalesce("root", "node")
     )
     least = docs_of.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = docs_of.join(least, "root").select(F.col("node").alias("set_id"), "component_id")
+    named = docs_of.join(least, "root").select(F.col("node").alias("set_id"), "component_id", F.col("root").alias("group"))
     return measured.drop("bands").join(named, "set_id", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "group",
     )
 
 
 def without_near_copies(docs: DataFrame, per_100: int = 80) -> DataFrame:
-    """One document of every group of near-copies, the one with the smallest id, with all its columns."""
+    """One document of every group of near-copies, the one with the smallest id, with all its columns.
+
+    Different texts under one id, or without any, are documents of their own; of repeated rows one stays.
+    """
     found = cut_lineage(near_copies(docs, per_100))
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
-    again = found.groupBy("doc_id", "component_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("_again")).distinct()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & F.xxhash64("text").eqNullSafe(F.col("_hash"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    groups = found.where("group is not null").groupBy(F.col("group").alias("_group")).agg(first, F.count("*").alias("n")).where("n > 1")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    row = [F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")]
+    gone = found.join(with_small_side(groups), F.col("group") == F.col("_group")).where(~stays).select(*row).distinct()
+    again = found.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).where("n > 1").select(*row)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     left = docs.join(with_small_side(gone), same, "left_anti")
     repeated = with_small_side(again)
-    is_repeated = F.col("doc_id").cast("long").eqNullSafe(F.col("_again"))
-    return left.join(repeated, is_repeated, "left_anti").unionByName(
-        left.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, same, "left_anti").unionByName(
+        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
     )
 
 

@@ -57,7 +57,11 @@ def test_near_copies_equal_brute_force(spark, odd_docs, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
     left = near_copies.without_near_copies(odd_docs)
     assert left.columns == odd_docs.columns
-    assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 2, 3, 4, 6, 9, 10, 11]
+    assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 2, 3, 4, 4, 6, 9, 10, 11]
+    texts = ["one text without an id", "quite another one without an id", "one text without an id", None]
+    unnamed = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert {r.text for r in near_copies.without_near_copies(unnamed).collect()} == set(texts)
+    assert near_copies.without_near_copies(unnamed).count() == 3
 
 
 def test_near_copies_at_either_threshold(spark):
