@@ -30,7 +30,7 @@ from featurelab.session import cut_lineage, output_dir, with_small_side
 from featurelab.sources.tables import read_table
 
 ORDER, BITS = 5, 12
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS, TASK_CHARS = 4_000_000, 32_000_000
 SHARD_ROWS = 4_000_000
 FEWEST = 30
 
@@ -65,16 +65,34 @@ def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for _, texts in _chunks(batches, 0):
-        new, n = np.unique(runs(texts)[0], return_counts=True)
-        merged, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([counts, n]), len(merged)).astype(np.int64)
-        keys = merged
+    """(run, n0, n1): how often runs occur in the texts of either fold, from (text, fold)."""
+    keys, counts = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
+
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts[:, 0]), pa.array(counts[:, 1])], names=["run", "n0", "n1"])
+
+    for batch, texts in _chunks(batches, 0):
+        found, lengths = runs(texts)
+        fold = np.repeat(batch.column(1).to_numpy(), lengths)
+        merged, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        more = np.bincount(2 * at[len(keys) :] + fold, minlength=2 * len(merged)).reshape(-1, 2)
+        more[at[: len(keys)]] += counts
+        keys, counts = merged, more
         if len(keys) > SHARD_ROWS:
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["run", "n"])
+            yield rows()
             keys, counts = keys[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["run", "n"])
+    yield rows()
+
+
+def run_counts(texts: DataFrame) -> DataFrame:
+    """(run, n0, n1) over all of ``texts`` (text, fold: 0 or 1).
+
+    Every task passes on each of its runs once, so small partitions are joined to tasks of ``TASK_CHARS`` characters first.
+    """
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-chars // TASK_CHARS))
+    counted = texts.coalesce(int(tasks)).mapInArrow(_counted, "run long, n0 long, n1 long")
+    return cut_lineage(counted.groupBy("run").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -86,10 +104,10 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.01), i - 0.01) for i in (1, 2, 3)]
 
 
-def fit(trusted: DataFrame) -> list[DataFrame]:
+def fit(counted: DataFrame) -> list[DataFrame]:
     """Per order from 1 to 5: (run, p, back) with the probability of the last character after the others, and the
-    weight that the run as a context gives to the next lower order."""
-    counts = [cut_lineage(trusted.select("text").mapInArrow(_counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")))]
+    weight that the run as a context gives to the next lower order, from ``counted`` (run, n) of runs of five."""
+    counts = [counted]
     for order in range(ORDER - 1, 0, -1):  # lower orders count how many different characters precede a run
         shorter = F.col("run").bitwiseAND(F.lit((1 << BITS * order) - 1))
         counts.insert(0, cut_lineage(counts[0].groupBy(shorter.alias("run")).agg(F.count("*").alias("n"))))
@@ -180,8 +198,9 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, folder: str, quantile: float
     """(doc_id, lang, perplexity, threshold, kept) of (doc_id, lang, text) by models of the documents in ``trusted_ids``."""
     trusted_ids = with_small_side(trusted_ids.select("doc_id").distinct(), 1 << 22)
     fold = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(2))
-    learnt = docs.join(trusted_ids, "doc_id", "left_semi")
-    models = [write_model(fit(learnt.where(fold != i)), f"{folder}/{i}") for i in (0, 1)]
+    learnt = run_counts(docs.join(trusted_ids, "doc_id", "left_semi").select("text", fold.cast("int").alias("fold")))
+    others = (("n1", 0), ("n0", 1))  # a fold is scored by what the other one holds
+    models = [write_model(fit(learnt.select("run", F.col(n).alias("n")).where("n > 0")), f"{folder}/{i}") for n, i in others]
     scores = cut_lineage(with_perplexity(docs.where(fold == 0), models[0] if models[0][0] else models[1]).unionByName(
         with_perplexity(docs.where(fold == 1), models[1] if models[1][0] else models[0])))
     trusted = scores.join(trusted_ids, "doc_id", "left_semi")

@@ -227,7 +227,9 @@ def test_unseen_texts_are_kept_in_a_language_with_one_trusted_text(spark, tmp_pa
 
 def test_model_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([("abab abc abd bca",), ("cab bad dab abba",)], "text string")
-    tables = quality.fit(texts)
+    counts = quality.run_counts(texts.select("text", F.lit(1).alias("fold")))
+    assert counts.agg(F.sum("n0")).first()[0] == 0
+    tables = quality.fit(counts.select("run", F.col("n1").alias("n")))
     assert tables[0].agg({"p": "sum"}).first()[0] == pytest.approx(1.0)
 
 
