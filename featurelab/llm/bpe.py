@@ -168,6 +168,7 @@ def token_ids(text: str | Column, rank_file: str) -> Column:
         _, encode = _encoder(rank_file)
         for part in texts:
             yield pd.Series([encode([t or ""])[0] for t in part], dtype=object)
+        encode.forget()  # the worker goes on to other tasks, which need the memory
 
     return F.pandas_udf(encoded, "binary")(text)
 

@@ -30,6 +30,9 @@ class ChunkMemory:
         self.known: dict[str, bytes] = {}  # chunks with the blank before them
         self.bare: dict[str, bytes] = {}  # chunks at the start of a text or line, and marks
 
+    def forget(self) -> None:
+        self.known, self.bare = {}, {}
+
     def _bare(self, part: str) -> bytes:
         ids = self.bare.get(part)
         if ids is None:

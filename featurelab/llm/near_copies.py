@@ -33,7 +33,7 @@ from featurelab.session import cut_lineage, with_small_side
 from featurelab.sources.tables import read_table
 
 WIDTH, MINIMA = 5, 600
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES, BLOCK_TEXTS = 4_000_000, 4_000
 U = np.uint64
 _draw = np.random.default_rng(20)
 FACTORS = _draw.integers(0, 1 << 31, MINIMA, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -126,7 +126,7 @@ def family_links(nodes: list[int], sets: list[np.ndarray], side: list[bool], per
     """
     n, sizes = len(nodes), np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    signatures = np.stack([minima(s) for s in sets])[order].astype(np.uint16)
+    signatures = np.stack([minima(s).astype(np.uint16) for s in sets])[order]
     sizes, across, sides = sizes[order], len(set(side)) == 2, np.array(side)[order]
     least = per_100 / 100 - 5 * (per_100 * (100 - per_100) / 1e4 / MINIMA) ** 0.5
     root = np.arange(n)
@@ -175,15 +175,16 @@ def _confirmed(per_100: int):
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, family, blocks, block, set) of the rows whose text has the set of the node that they stand for."""
-    for batch in batches:
-        keep, found = [], []
-        for i, (text, node) in enumerate(zip(batch.column(0), batch.column(1).to_pylist())):
-            s = shingles(text.as_py())
-            if xxhash.xxh3_64_intdigest(s.tobytes()) == node % (1 << 64):
-                keep.append(i)
-                found.append(s.tobytes())
-        rest = batch.take(pa.array(keep, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*rest.columns[1:], pa.array(found, pa.binary())], names=["node", "family", "blocks", "items"])
+    for whole in batches:
+        for at in range(0, len(whole), 500):
+            batch, keep, found = whole.slice(at, 500), [], []
+            for i, (text, node) in enumerate(zip(batch.column(0), batch.column(1).to_pylist())):
+                s = shingles(text.as_py())
+                if xxhash.xxh3_64_intdigest(s.tobytes()) == node % (1 << 64):
+                    keep.append(i)
+                    found.append(s.tobytes())
+            rest = batch.take(pa.array(keep, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rest.columns[1:], pa.array(found, pa.binary())], names=["node", "family", "blocks", "items"])
 
 
 def near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
@@ -202,7 +203,7 @@ def near_copies(docs: DataFrame, per_100: int = 85) -> DataFrame:
     buckets = nodes.select(F.explode("bands").alias("band"), "set_id").repartition("band").sortWithinPartitions("band", "set_id")
     families = components(buckets.mapInArrow(_bucket_links, "a long, b long"))
     members = families.join(nodes.select(F.col("set_id").alias("node"), "n_shingles", "text_of"), "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("root").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"))
     members = cut_lineage(members.join(blocks, "root").select(
         "node", F.col("root").alias("family"), "blocks", F.col("text_of.doc_id").alias("_doc"), F.col("text_of.text_hash").alias("_hash"),
     ))
