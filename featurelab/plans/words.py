@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..functions.ranking import global_index
+from ..operators import company, phrases
 from ..operators import words as W
 from ..sources import textfiles
 from ..sources.tables import read_table
@@ -21,7 +23,8 @@ def word_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _vocab(spark: SparkSession, base: str, min_count: int) -> DataFrame:
-    return W.rank_vocabulary(W.word_counts(W.word_stream(_lines(spark, base))), min_count=min_count)
+    counts = session.cut_lineage(W.word_counts(W.word_stream(_lines(spark, base))))  # ranking reads them several times
+    return W.rank_vocabulary(counts, min_count=min_count)
 
 
 def vocab_build(spark: SparkSession, base: str, min_count: int = 5, out_dir: str | None = None) -> DataFrame:
@@ -41,7 +44,7 @@ def vocab_lookup(spark: SparkSession, base: str, min_count: int = 5) -> DataFram
 
 
 def _known(spark: SparkSession, base: str, min_count: int) -> tuple[DataFrame, DataFrame]:
-    tokens = W.word_stream(_lines(spark, base))
+    tokens = W.word_stream(_lines(spark, base)).where(F.col("word") != W.MARKER)
     vocab = session.cut_lineage(_vocab(spark, base, min_count))
     known = W.lookup(tokens, vocab).where(F.col("idx") >= 1)
     return known, vocab
@@ -81,6 +84,27 @@ def negative_samples(spark: SparkSession, base: str, k: int = 5, seed: int = 1,
     return W.negative_samples(pairs, dist, k=k, seed=seed + 1)
 
 
+def corpus_phrases(spark: SparkSession, base: str, min_count: int = 5, threshold: float = 10.0, out_dir: str | None = None) -> DataFrame:
+    """Every sentence with its phrases joined into single tokens; the phrases are also written as a table."""
+    words = W.latest_lines(_lines(spark, base)).select("line_id", F.posexplode(W.sentence_words(F.col("line"))).alias("sent_id", "words"))
+    sentences = session.cut_lineage(words.withColumn("words", F.slice("words", F.lit(1), F.size("words") - 1)))  # without the marker
+    target = f"{out_dir or session.output_dir(spark, 'corpus_phrases')}/phrases"
+    phrases.phrase_table(sentences, min_count, threshold).write.mode("overwrite").parquet(target)
+    return phrases.join_phrases(sentences, spark.read.parquet(target))
+
+
+def word_vectors_planted_pairs(spark: SparkSession, base: str, min_count: int = 5, reach: int = 5) -> DataFrame:
+    """For every vocabulary word the word used in the most similar company; trained word vectors can be checked against these pairs."""
+    known, vocab = _known(spark, base, min_count)
+    ids = session.cut_lineage(global_index(vocab.where("idx >= 1").select("word", F.col("idx").alias("rank")), [F.col("word").asc()], "id"))
+    numbered = known.join(session.with_small_side(ids.select(F.col("rank").alias("idx"), "id")), "idx").withColumn("word", F.col("id").cast("int"))
+    counts = session.cut_lineage(company.cooccurrences(W.sentence_pieces(numbered), reach))
+    found = company.most_similar(company.company_weights(counts), ids.count())
+    partners = ids.select(F.col("id").alias("partner"), F.col("word").alias("_partner"))
+    return ids.join(found.withColumnRenamed("a", "id"), "id", "left").join(partners, "partner", "left").select(
+        "word", F.col("_partner").alias("partner"), F.coalesce(F.least("similarity", F.lit(1.0)), F.lit(0.0)).alias("similarity"))
+
+
 # DuckDB statements stating what the jobs above return, over the raw tables as views.
 _TOKENS_CTE = r"""
 dedup AS (
