@@ -23,21 +23,24 @@ _YYYY_M_MM = r"^([0-9]{4})M([0-9]{2})$"
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def parse_month(text: Column) -> Column:
-    """First day of the month named by ``text`` (trimmed), or null when it does not parse."""
-    t = F.trim(text)
-    mon = F.lower(F.regexp_extract(t, _MON_YY, 1))
-    month_a = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon).cast("int")
-    yy = F.regexp_extract(t, _MON_YY, 2)
-    year_a = F.when(yy.cast("int") >= 69, F.lit(1900) + yy.cast("int")).otherwise(F.lit(2000) + yy.cast("int"))
-    year_b = F.regexp_extract(t, _YYYY_M_MM, 1)
-    month_b = F.regexp_extract(t, _YYYY_M_MM, 2)
-    a_ok = t.rlike(_MON_YY) & (month_a > 0)
-    b_ok = t.rlike(_YYYY_M_MM) & month_b.cast("int").between(1, 12)
-    return (
-        F.when(a_ok, F.make_date(year_a, month_a, F.lit(1)))
-        .when(b_ok, F.make_date(year_b.cast("int"), month_b.cast("int"), F.lit(1)))
-    )
+def _abbreviated_month(t: Column) -> Column:
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(F.regexp_extract(t, _MON_YY, 1))).cast("int")
+    yy = F.regexp_extract(t, _MON_YY, 2).cast("int")
+    year = F.when(yy >= 69, F.lit(1900) + yy).otherwise(F.lit(2000) + yy)
+    return F.when(t.rlike(_MON_YY) & (month > 0), F.make_date(year, month, F.lit(1)))
+
+
+def _numbered_month(t: Column) -> Column:
+    year, month = (F.regexp_extract(t, _YYYY_M_MM, i).cast("int") for i in (1, 2))
+    return F.when(t.rlike(_YYYY_M_MM) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
+MONTH_FORMATS = {"Mon-YY": _abbreviated_month, "YYYYMmm": _numbered_month}
+
+
+def parse_month(text: Column, *formats: str) -> Column:
+    """First day of the month named by ``text`` (trimmed) in one of ``formats`` (default: any known), or null when it does not parse."""
+    return F.coalesce(*[MONTH_FORMATS[f](F.trim(text)) for f in formats or MONTH_FORMATS])
 
 
 def parse_value(text: Column) -> Column:

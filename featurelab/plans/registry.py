@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import registry as R
+from ..sources.storedfiles import copy_files
 from ..sources.tables import read_table
-from .stored import replace_tables, stored_tables
+from .stored import job_dir, store
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
@@ -28,9 +31,9 @@ def registry_current_state(spark: SparkSession, base: str, out_dir: str | None =
     """
     current, quarantine = current_registry(spark, base)
     current = session.cut_lineage(current)
-    replace_tables(
-        stored_tables(spark, "registry_current_state", base, out_dir), {"registry": current, "quarantine": quarantine}
-    )
+    target = job_dir(spark, "registry_current_state", base, out_dir)
+    store(quarantine, f"{target}/quarantine")
+    store(current, f"{target}/registry")
     return current
 
 
@@ -43,17 +46,74 @@ def registry_meta_lookup(spark: SparkSession, base: str, keys: Sequence[str] = (
 
 def registry_copy(spark: SparkSession, base: str,
                   names: Sequence[str] = ("ref_logistic", "logit_l2_000000_e8f8", "tree_gini_000001_e942"),
-                  target: DataFrame | None = None, overwrite: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Copy chosen models and the data sets they reference into a target registry."""
+                  target: DataFrame | None = None, overwrite: bool = False, out_dir: str | None = None,
+                  files_dir: str | None = None) -> DataFrame:
+    """Copy chosen models and the data sets they reference into a target registry, with their stored files.
+
+    Files are looked for below ``files_dir`` (default: next to the tables) and copied into ``files`` of the target; the table
+    ``copied_files`` there tells which were copied and which were absent.
+    """
     current, _ = current_registry(spark, base)
     result = session.cut_lineage(R.copy_records(current, list(names), target, overwrite))
-    replace_tables(
-        stored_tables(spark, "registry_copy", base, out_dir),
-        {"registry": result, "files_to_copy": R.stored_files(result.where("source = 'copied'"))},
-    )
+    folder = job_dir(spark, "registry_copy", base, out_dir)
+    files = R.stored_files(result.where("source = 'copied'"))
+    store(copy_files(files, files_dir or base, f"{folder}/files"), f"{folder}/copied_files")
+    store(result, f"{folder}/registry")
     return result
 
 
+ROWS_PER_FILE = 1_000_000
+
+
+def stored_datasets(sets: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store the rows of each value of ``name`` as a data set of its own; returns (name, n_rows, file, stored_files).
+
+    Sets lie in a folder named for their content, so a rerun over the same rows finds them there and writes nothing.
+    """
+    spark = sets.sparkSession
+    counts = session.cut_lineage(sets.groupBy(name).agg(F.count("*").alias("_n"), F.sum(F.xxhash64(*sets.columns).cast("decimal(38,0)")).alias("_sum")))
+    digest = counts.agg(F.sum(F.xxhash64(name, "_n", "_sum").cast("decimal(38,0)"))).first()[0] or 0
+    path = f"{folder}/sets-{int(digest) % (1 << 64):016x}"
+    try:
+        there = spark.read.schema(sets.schema).parquet(path)
+    except AnalysisException:
+        parts = session.with_small_side(counts.select(name, F.ceil(F.col("_n") / ROWS_PER_FILE).alias("_parts")))
+        dealt = sets.join(parts, name).withColumn("_part", F.pmod(F.xxhash64(*sets.columns), "_parts"))
+        dealt.repartition(name, "_part").select(*sets.columns, F.col(name).alias("_set")).write.partitionBy("_set").mode("append").parquet(path)
+        there = spark.read.schema(sets.schema).parquet(path)
+    files = there.select(F.col(name).alias("name"), F.col("_metadata.file_path").alias("file")).distinct().groupBy("name").agg(
+        F.array_sort(F.collect_list("file")).alias("files"))
+    return files.join(counts.select(F.col(name).alias("name"), F.col("_n").alias("n_rows")), "name").select(
+        "name", "n_rows", F.regexp_replace(F.get("files", F.lit(0)), "/[^/]*$", "").alias("file"), F.to_json("files").alias("stored_files"))
+
+
+def load_dataset(records: DataFrame, name: str) -> DataFrame:
+    """The rows of the data set that ``records`` (kind, name, meta) hold under ``name``."""
+    found = records.where((F.col("kind") == "data") & (F.col("name") == name)).select(F.col("meta")["file"].alias("file")).first()
+    if found is None:
+        raise KeyError(name)
+    return records.sparkSession.read.parquet(found["file"])
+
+
+def registry_store_datasets(spark: SparkSession, base: str, remove: Sequence[str] = (), out_dir: str | None = None) -> DataFrame:
+    """Store every image set as a named data set and list the registry's records, added, replaced or kept.
+
+    Sets named in ``remove`` leave the registry and are not stored. Files that earlier runs stored for them stay where they are.
+    """
+    folder = job_dir(spark, "registry_store_datasets", base, out_dir)
+    current, _ = current_registry(spark, base)
+    current = session.cut_lineage(current.select("kind", "name", "meta"))
+    images = read_table(spark, base, "glyph_samples").where(~F.col("dataset").isin(*remove))
+    stored = stored_datasets(images, "dataset", f"{folder}/datasets").withColumn("kind", F.lit("data"))
+    unwanted = (F.col("kind") == "data") & F.col("name").isin(*remove)
+    both = current.where(~unwanted).withColumn("old", F.lit(True)).join(stored, ["kind", "name"], "full")
+    status = F.when(F.col("file").isNull(), "kept").when(F.col("old"), "replaced").otherwise("added")
+    meta = F.when(F.col("file").isNull(), F.col("meta")).otherwise(F.create_map(F.lit("file"), "file", F.lit("stored_files"), "stored_files"))
+    records = session.cut_lineage(both.select("kind", "name", status.alias("status"), "n_rows", meta.alias("meta")))
+    store(records, f"{folder}/registry")
+    return records
+
+
 # DuckDB statements stating what the jobs above return, over the raw tables as views.
 _REPLAY_CTE = r"""
 ev AS (

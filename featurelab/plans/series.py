@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import seasonal
 from ..operators import series as S
+from ..sources.seriesfiles import read_series_files
 from ..sources.tables import read_table
-from .stored import replace_tables, stored_tables
+from .stored import job_dir, store
 
 
 def _obs(spark: SparkSession, base: str) -> DataFrame:
@@ -36,13 +37,19 @@ def series_ingest(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """
     clean, quarantine = S.ingest(_obs(spark, base))
     clean = session.cut_lineage(clean)
-    replace_tables(
-        stored_tables(spark, "series_ingest", base, out_dir),
-        {"series": clean.repartition("series_name"), "quarantine": quarantine}, {"series": ("series_name",)},
-    )
+    target = job_dir(spark, "series_ingest", base, out_dir)
+    store(quarantine, f"{target}/quarantine")
+    store(clean.repartition("series_name"), f"{target}/series", "series_name")
     return clean.select("series_name", "period", "value", "unit", "obs_id")
 
 
+def read_text_series(spark: SparkSession, folder: str, separator: str, months: str, skip: int = 1) -> DataFrame:
+    """(series_name, line_no, period, value) of text files with a month and a value per line; ``months`` names the date format."""
+    lines = read_series_files(spark, folder, ["period_text", "value_text"], separator, skip)
+    return lines.select("series_name", "line_no", S.parse_month(F.col("period_text"), months).alias("period"),
+                        S.parse_value(F.col("value_text")).alias("value"))
+
+
 def series_profile(spark: SparkSession, base: str) -> DataFrame:
     """Start, end, frequency and completeness of each clean series."""
     return S.profile(clean_series(spark, base))

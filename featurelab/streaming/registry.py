@@ -1,83 +1,38 @@
 """The current registry kept up to date from the change log arriving as files.
 
-Each micro-batch stores its events (once per event_id, whatever batch or
-restart delivered them) in bucketed event folders, then recomputes the
-current records and quarantine of only the (kind, name) keys it touched by
-replaying all stored events of those keys in version order. A late event with
-an older version therefore lands in its place in the history rather than on
-top. The new registry version is the previous one with the touched keys
-replaced, written only for the buckets of those keys.
+The stream adds every event to the event table once, whatever batch or restart delivers it. The registry is the replay of
+that table in version order, so a late event lands in its place in the history rather than on top.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import registry as R
-from .merge import VersionedTables, bucket_of, run_available
+from ..plans.stored import store, stored
+from .arrivals import append_rows, arriving
 
-BUCKETS = 64
 CURRENT_SCHEMA = "kind string, name string, meta map<string,string>, path string, version long, n_events long"
 QUARANTINE_SCHEMA = ("event_id long, kind string, name string, act string, meta string, path string, version long, "
                      "reason string")
 
 
-def _stored_events(tables: VersionedTables, before: int, buckets: list[int]) -> DataFrame | None:
-    try:
-        events = tables.spark.read.parquet(f"{tables.root}/events")
-    except AnalysisException:
-        return None
-    return events.where((F.col("v") < before) & F.col("bucket").isin(buckets)).drop("v")
-
-
-def _replace_keys(previous: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    if previous is None:
-        return fresh
-    return previous.join(touched, R.REGISTRY_KEY, "left_anti").unionByName(fresh)
-
-
-def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch of raw log rows into the registry version ``batch_id``.
-
-    Registry and quarantine are kept in the same buckets of (kind, name) as the
-    events, so only the buckets the batch touches are read and rewritten.
-    """
-    bucket = bucket_of("kind", "name", buckets=buckets)
-    events = R.prepare(batch).withColumn("bucket", bucket).persist()
-    touched_buckets = [r["bucket"] for r in events.select("bucket").distinct().collect()]
-    prior = _stored_events(tables, batch_id, touched_buckets)
-    new = events if prior is None else events.join(prior.select("event_id"), "event_id", "left_anti")
-    tables.write("events", new, batch_id, ("bucket",))
-    new = tables.spark.read.schema(new.schema).parquet(f"{tables.root}/events/v={batch_id}")
-    touched = new.select(*R.REGISTRY_KEY).distinct()
-    history = new if prior is None else prior.unionByName(new)
-    history = history.join(touched, R.REGISTRY_KEY)
-    applied, quarantine = R.replay(history)
-    for name, schema, fresh in (("registry", CURRENT_SCHEMA, R.current_state(applied)),
-                                ("quarantine", QUARANTINE_SCHEMA, quarantine)):
-        previous = tables.read_buckets(name, schema, before=batch_id, buckets=touched_buckets)
-        merged = _replace_keys(previous, touched, fresh).withColumn("bucket", bucket)
-        tables.write_buckets(name, merged, batch_id, touched_buckets)
-    tables.commit(batch_id)
-    events.unpersist()
-
-
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The registry as of the newest committed micro-batch."""
-    found = VersionedTables(spark, state_dir).read_buckets("registry", CURRENT_SCHEMA)
+    found = stored(spark, f"{state_dir}/registry")
     return found if found is not None else spark.createDataFrame([], CURRENT_SCHEMA)
 
 
 def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Events that could not be applied, as of the newest committed micro-batch."""
-    found = VersionedTables(spark, state_dir).read_buckets("quarantine", QUARANTINE_SCHEMA)
+    """Events that could not be applied."""
+    found = stored(spark, f"{state_dir}/quarantine")
     return found if found is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
 def registry_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
-    """Merge every log file that arrived in ``source_dir`` since the last run; return the current registry."""
-    tables = VersionedTables(spark, state_dir)
-    run_available(spark, source_dir, state_dir, lambda df, bid: merge_batch(tables, df, bid), max_files=max_files)
+    """Add every log file that arrived in ``source_dir`` since the last run to the history; return the current registry."""
+    events = append_rows(R.prepare(arriving(spark, source_dir, max_files)), state_dir, "events")
+    applied, quarantine = R.replay(session.cut_lineage(spark.read.parquet(events)))
+    store(quarantine, f"{state_dir}/quarantine")
+    store(R.current_state(applied), f"{state_dir}/registry")
     return current(spark, state_dir)

@@ -1,12 +1,8 @@
 """The clean monthly series table kept current as observation files arrive.
 
-Each micro-batch parses its rows with the batch rules, writes the bad ones to
-its quarantine folder and upserts the good ones: for every (series_name,
-period) the row with the later loaded_at (ties: larger obs_id) wins, whether it
-is stored or new, so an older late row never overwrites a correction. The
-winner rule is a max, so merging a batch twice gives the same table. The table
-is kept in buckets of series names: a batch reads and rewrites only the
-buckets of the series it holds, so its cost follows the batch, not the table.
+For every (series_name, period) the row with the latest loaded_at (ties: larger obs_id) is Spark's streaming state, so
+a late older row never overwrites a correction, and a batch that runs again changes nothing. Rows that do not
+parse go to the quarantine table.
 """
 
 from __future__ import annotations
@@ -14,36 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import series as S
-from .merge import VersionedTables, bucket_of, run_available
+from ..plans.stored import store, stored
+from .arrivals import append_rows, arriving, process_available
 
-BUCKETS = 64
-TABLE_SCHEMA = "series_name string, period date, value double, unit string, obs_id long, loaded_at timestamp"
-
-
-def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
-    """Upsert one micro-batch: only the series buckets it touches are read and rewritten."""
-    good, quarantine = S.classify(batch)
-    tables.write("quarantine", quarantine, batch_id)
-    good = good.select("series_name", "period", "value", "unit", "obs_id", "loaded_at").persist()
-    touched = [r["bucket"] for r in good.select(bucket_of("series_name", buckets=buckets).alias("bucket"))
-               .distinct().collect()]
-    previous = tables.read_buckets("series", TABLE_SCHEMA, before=batch_id, buckets=touched)
-    merged = good if previous is None else previous.unionByName(good)
-    latest = S.latest_per_month(merged).withColumn("bucket", bucket_of("series_name", buckets=buckets))
-    tables.write_buckets("series", latest, batch_id, touched)
-    tables.commit(batch_id)
-    good.unpersist()
+TABLE_SCHEMA = "series_name string, period date, value double, unit string, obs_id long"
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    found = VersionedTables(spark, state_dir).read_buckets("series", TABLE_SCHEMA)
-    if found is None:
-        found = spark.createDataFrame([], TABLE_SCHEMA)
-    return found.select("series_name", "period", "value", "unit", "obs_id")
+    found = stored(spark, f"{state_dir}/series")
+    return found if found is not None else spark.createDataFrame([], TABLE_SCHEMA)
 
 
 def series_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
     """Upsert every observation file that arrived in ``source_dir`` since the last run; return the clean table."""
-    tables = VersionedTables(spark, state_dir)
-    run_available(spark, source_dir, state_dir, lambda df, bid: merge_batch(tables, df, bid), max_files=max_files)
+    good, quarantine = S.classify(arriving(spark, source_dir, max_files))
+    append_rows(quarantine, state_dir, "quarantine")
+    latest = S.latest_per_month(good).drop("loaded_at").writeStream.outputMode("complete")
+    process_available(latest.foreachBatch(lambda df, _: store(df, f"{state_dir}/series")), state_dir, "series")
     return current(spark, state_dir)

@@ -1,93 +1,86 @@
-"""A softmax classifier trained incrementally on labelled images as image files arrive.
-
-The first micro-batch fits the classifier from zero weights; every later one
-continues from the parameters the previous batch committed (warm start) with a
-few L-BFGS steps on the mean NLL of its own rows plus an L2 penalty. Each batch
-first scores the incoming model on its new rows (accuracy before the update),
-so the log shows how well the model predicts data it has not seen yet.
-Parameters and log rows are versioned by batch id, so a batch run again after
-a restart starts from the same parameters and writes the same version.
+"""A softmax classifier trained month by month on labelled images as image files arrive.
+
+The stream sorts usable images into a table by the month in which they were taken, each row once. Months are then trained in
+order, every one from the weights that the month before left: ``steps`` gradient steps on all its rows, whose
+sums the executors compute. What a month gave is kept with its number of rows. A later call goes on after the last month
+whose rows are unchanged, so neither the cut of the files nor a restart changes a result.
 """
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import networks as N
 from ..operators import training as T
 from ..sources.tables import IMAGE_SIZE, complete_array
-from .merge import VersionedTables, run_available
+from .arrivals import append_rows, arriving
 
 CLASSES = 10
 WEIGHTS_SCHEMA = "name string, i int, values array<double>"
+MONTH_SCHEMA = ("month date, n long, accuracy_before double, accuracy_after double, loss double, "
+                "weights array<double>, trained_at long")
 
 
-def _labelled(batch: DataFrame) -> DataFrame:
-    rows = batch.where(complete_array("pixels", IMAGE_SIZE) & F.col("label").isNotNull())
-    return rows.select("sample_id", F.transform("pixels", lambda v: v / F.lit(16.0)).alias("x"), "label")
-
-
-def _theta_of(found: DataFrame | None) -> np.ndarray:
-    if found is None:
-        return np.zeros(IMAGE_SIZE * CLASSES + CLASSES)
-    rows = {(r["name"], r["i"]): r["values"] for r in found.collect()}
-    w = np.array([rows[("W", i)] for i in range(IMAGE_SIZE)])
-    return T.pack(w, rows[("b", 0)])
-
-
-def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, l2: float, max_iter: int) -> None:
-    rows = T.prepared(_labelled(batch))
-    theta0 = _theta_of(tables.read("parameters", tables.latest(before=batch_id)))
-    d, length = IMAGE_SIZE, 3 + IMAGE_SIZE * CLASSES + CLASSES
-    before = T.row_sums(rows, N.softmax_regression_sums, length, (theta0, d, CLASSES, "x"))
-    n = before[0]
-    theta = theta0
-    costs = [float("nan"), float("nan")]
-    if n > 0:
-        def objective(t):
-            sums = T.row_sums(rows, N.softmax_regression_sums, length, (t, d, CLASSES, "x"))
-            w = t[:d * CLASSES]
-            grad = sums[3:] / n
-            grad[:d * CLASSES] += 2 * l2 * w
-            return sums[1] / n + l2 * (w @ w), grad
-
-        theta, history = T.lbfgs(objective, theta0, max_iter=max_iter)
-        costs = [history[0], history[-1]]
-    w, b = T.unpack(theta, [(d, CLASSES), (CLASSES,)])
-    spark = tables.spark
-    tables.write("parameters", T.parameter_rows(spark, {"W": w, "b": b}), batch_id)
-    accuracy = float(before[2] / n) if n else None
-    tables.write("log", spark.createDataFrame(
-        [(int(batch_id), int(n), accuracy, costs[0], costs[1])],
-        "batch_id long, n_rows long, accuracy_before double, cost_start double, cost_end double"), batch_id)
-    tables.commit(batch_id)
-    rows.unpersist()
-
-
-def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Parameters of the newest committed batch as rows (name W with i = input, or b), empty before any batch."""
-    tables = VersionedTables(spark, state_dir)
-    found = tables.read("parameters", tables.latest())
-    return found if found is not None else spark.createDataFrame([], WEIGHTS_SCHEMA)
-
+def _labelled(images: DataFrame) -> DataFrame:
+    taken = F.to_date(F.to_utc_timestamp("captured_at", F.current_timezone()))
+    rows = images.where(complete_array("pixels", IMAGE_SIZE) & F.col("label").between(0, CLASSES - 1))
+    return rows.select(F.transform("pixels", lambda v: v / F.lit(16.0)).alias("x"), "label", F.trunc(taken, "month").alias("month"))
 
-def training_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One row per committed batch: rows, accuracy of the incoming model, cost before and after the update."""
-    tables = VersionedTables(spark, state_dir)
-    latest = tables.latest()
-    if latest is None:
-        return spark.createDataFrame([], "batch_id long, n_rows long, accuracy_before double, "
-                                         "cost_start double, cost_end double")
-    committed = spark.read.parquet(f"{tables.root}/_versions").select("v").distinct()
-    return spark.read.parquet(f"{tables.root}/log").join(committed, "v").drop("v")
 
-
-def partial_fit_stream(spark: SparkSession, source_dir: str, state_dir: str, l2: float = 1e-4, max_iter: int = 15,
-                       max_files: int = 1) -> DataFrame:
-    """Continue training on every image file that arrived in ``source_dir`` since the last run; return the weights."""
-    tables = VersionedTables(spark, state_dir)
-    run_available(spark, source_dir, state_dir, lambda df, bid: merge_batch(tables, df, bid, l2, max_iter),
-                  max_files=max_files)
-    return current(spark, state_dir)
+def train_month(rows: DataFrame, theta: np.ndarray, steps: int, rate: float) -> tuple[np.ndarray, float, float, float]:
+    """(new parameters, accuracy before and after, mean negative log-likelihood after) of gradient steps on (x, label)."""
+    rows, accuracy = T.prepared(rows), []
+    for step in range(steps + 1):
+        sums = T.row_sums(rows, N.softmax_regression_sums, 3 + len(theta), (theta, IMAGE_SIZE, CLASSES, "x"))
+        accuracy.append(float(sums[2] / sums[0]))
+        if step < steps:
+            theta = theta - rate * sums[3:] / sums[0]
+    rows.unpersist()
+    return theta, accuracy[0], accuracy[-1], float(sums[1] / sums[0])
+
+
+def _kept(spark: SparkSession, state_dir: str) -> list:
+    """The latest result of every month, in order."""
+    try:
+        results = spark.read.schema(MONTH_SCHEMA).parquet(f"{state_dir}/months")
+    except AnalysisException:
+        return []
+    latest = results.groupBy("month").agg(F.max_by(F.struct(*results.columns), "trained_at").alias("r"))
+    return latest.select("r.*").orderBy("month").collect()
+
+
+def train_stream(spark: SparkSession, source_dir: str, state_dir: str, steps: int = 20, rate: float = 0.13, max_files: int = 1) -> list:
+    """Train on the months of every image file that arrived in ``source_dir``; returns one result per month, in order."""
+    images = spark.read.parquet(append_rows(_labelled(arriving(spark, source_dir, max_files)), state_dir, "images", "month"))
+    months = images.groupBy("month").agg(F.count("*").alias("n")).orderBy("month").collect()
+    kept, theta, unchanged, last = _kept(spark, state_dir), np.zeros((IMAGE_SIZE + 1) * CLASSES), True, 0
+    for i, found in enumerate(months):
+        old = kept[i] if i < len(kept) else None
+        unchanged = unchanged and old is not None and (old.month, old.n) == (found.month, found.n) and old.trained_at > last
+        if unchanged:
+            theta, last = np.array(old.weights), old.trained_at
+            continue
+        theta, before, after, loss = train_month(images.where(F.col("month") == found.month).select("x", "label"), theta, steps, rate)
+        row = (found.month, found.n, before if i else None, after, loss, theta.tolist(), time.time_ns())
+        spark.createDataFrame([row], MONTH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/months")
+    return _kept(spark, state_dir)
+
+
+def partial_fit_stream(spark: SparkSession, source_dir: str, state_dir: str, **training) -> DataFrame:
+    """Continue training on every image file that arrived since the last run; return the weights (name W with i = input, or b)."""
+    months = train_stream(spark, source_dir, state_dir, **training)
+    if not months:
+        return spark.createDataFrame([], WEIGHTS_SCHEMA)
+    w, b = T.unpack(np.array(months[-1].weights), [(IMAGE_SIZE, CLASSES), (CLASSES,)])
+    return T.parameter_rows(spark, {"W": w, "b": b})
+
+
+def monthly_accuracy(spark: SparkSession, source_dir: str, state_dir: str, **training) -> DataFrame:
+    """(month, n, accuracy_before, accuracy_after, loss): how well each month was known before and after training on it."""
+    rows = [(r.month, r.n, r.accuracy_before, r.accuracy_after, r.loss) for r in train_stream(spark, source_dir, state_dir, **training)]
+    return spark.createDataFrame(rows, "month date, n long, accuracy_before double, accuracy_after double, loss double")

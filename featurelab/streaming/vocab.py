@@ -1,56 +1,28 @@
 """Running word counts of the corpus as line files arrive.
 
-A line counts once per (file_name, line_no): each micro-batch keeps one copy
-of each of its keys, drops keys stored by earlier batches (reading only the
-key buckets of the files it holds), stores its new keys and adds their word
-counts to the running counts. Counts therefore never depend on how lines fall
-into batches, on redelivery or on restarts.
+A line counts once per (file_name, line_no), whatever batch or redelivery brings it. The keys seen and the counts are
+Spark's streaming state, so they never depend on how lines fall into batches or on restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import words as W
-from .merge import VersionedTables, bucket_of, run_available
-
-BUCKETS = 256
-
-
-def _seen(tables: VersionedTables, before: int, buckets: list[int]) -> DataFrame | None:
-    try:
-        keys = tables.spark.read.parquet(f"{tables.root}/lines")
-    except AnalysisException:
-        return None
-    return keys.where((F.col("v") < before) & F.col("bucket").isin(buckets)).select("file_name", "line_no")
-
-
-def merge_batch(tables: VersionedTables, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
-    lines = W.latest_lines(batch).withColumn("bucket", bucket_of("file_name", buckets=buckets)).persist()
-    touched = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
-    seen = _seen(tables, batch_id, touched)
-    new = lines if seen is None else lines.join(seen, ["file_name", "line_no"], "left_anti")
-    tables.write("lines", new.select("file_name", "line_no", "bucket"), batch_id, ("bucket",))
-    fresh = new.select("line_id", "file_name", "line_no", "line", F.lit(None).cast("timestamp").alias("loaded_at"))
-    counts = W.word_counts(W.word_stream(fresh))
-    previous = tables.read("counts", tables.latest(before=batch_id))
-    if previous is not None:
-        counts = previous.unionByName(counts).groupBy("word").agg(F.sum("cn").alias("cn"))
-    tables.write("counts", counts, batch_id)
-    tables.commit(batch_id)
-    lines.unpersist()
+from ..plans.stored import store, stored
+from .arrivals import arriving, process_available
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    tables = VersionedTables(spark, state_dir)
-    found = tables.read("counts", tables.latest())
+    found = stored(spark, f"{state_dir}/counts")
     return found if found is not None else spark.createDataFrame([], "word string, cn long")
 
 
 def vocab_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
     """Add the words of every line file that arrived in ``source_dir`` since the last run; return (word, cn)."""
-    tables = VersionedTables(spark, state_dir)
-    run_available(spark, source_dir, state_dir, lambda df, bid: merge_batch(tables, df, bid), max_files=max_files)
+    lines = arriving(spark, source_dir, max_files).dropDuplicates(["file_name", "line_no"])
+    words = lines.select(F.explode(F.flatten(W.sentence_words(F.col("line")))).alias("word"))
+    counts = W.word_counts(words).writeStream.outputMode("complete").foreachBatch(lambda df, _: store(df, f"{state_dir}/counts"))
+    process_available(counts, state_dir, "counts")
     return current(spark, state_dir)

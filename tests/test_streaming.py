@@ -75,22 +75,41 @@ def test_vocab_stream_equals_batch_counts(spark, small):
     assert rows_of(got, ["word", "cn"]) == rows_of(want, ["word", "cn"])
 
 
-def test_partial_fit_stream_learns(spark, small):
-    root = tempfile.mkdtemp(prefix="stream-")
-    source, state = os.path.join(root, "source"), os.path.join(root, "state")
-    parts = _slices(small, "glyph_samples", "captured_at", 4)
-    _deliver(source, parts[:2], 0)
-    XS.partial_fit_stream(spark, source, state, max_iter=10)
-    first = XS.current(spark, state).collect()
-    _deliver(source, parts[2:], 2)
-    weights = XS.partial_fit_stream(spark, source, state, max_iter=10).collect()
-    assert {(r["name"], r["i"]) for r in weights} == {("W", i) for i in range(64)} | {("b", 0)}
-    assert first != weights
-    log = sorted(XS.training_log(spark, state).collect(), key=lambda r: r["batch_id"])
-    assert [r["batch_id"] for r in log] == [0, 1, 2, 3]
-    assert all(r["cost_end"] < r["cost_start"] for r in log)
-    # the model already fitted predicts later batches better than chance
-    assert np.mean([r["accuracy_before"] for r in log[1:]]) > 0.3
+def _plain_months(rows, steps, rate):
+    """(month, n, accuracy before and after, loss) by gradient steps on all rows of each month in turn."""
+    w, b, out = np.zeros((64, 10)), np.zeros(10), []
+    for month in sorted({r[0] for r in rows}):
+        x = np.array([r[1] for r in rows if r[0] == month]) / 16
+        y = np.array([r[2] for r in rows if r[0] == month])
+        seen = []
+        for step in range(steps + 1):
+            z = np.exp(x @ w + b - (x @ w + b).max(1, keepdims=True))
+            p = z / z.sum(1, keepdims=True)
+            seen.append(((p.argmax(1) == y).mean(), -np.log(p[np.arange(len(y)), y]).mean()))
+            if step < steps:
+                d = (p - np.eye(10)[y]) / len(y)
+                w, b = w - rate * x.T @ d, b - rate * d.sum(0)
+        out.append((month, len(y), seen[0][0] if out else None, *seen[-1]))
+    return out
+
+
+def test_months_are_trained_in_order_however_files_arrive(spark, small):
+    slices = _slices(small, "glyph_samples", "captured_at", 60)[:7]
+    taken = [r for part in slices for r in part.to_pylist()]
+    usable = [(r["captured_at"].date().replace(day=1), r["pixels"], r["label"]) for r in taken
+              if r["label"] is not None and r["pixels"] and len(r["pixels"]) == 64 and None not in r["pixels"]]
+    want = _plain_months(usable, 3, 0.13)
+    assert len(want) > 2
+    for cut in (7, 3):
+        root = tempfile.mkdtemp(prefix="stream-")
+        source, state = os.path.join(root, "source"), os.path.join(root, "state")
+        _deliver(source, slices[:cut], 0)
+        first = XS.partial_fit_stream(spark, source, state, steps=3, max_files=2).collect()
+        assert {(r["name"], r["i"]) for r in first} == {("W", i) for i in range(64)} | {("b", 0)}
+        _deliver(source, slices[cut:], cut)
+        got = [tuple(r) for r in XS.monthly_accuracy(spark, source, state, steps=3).orderBy("month").collect()]
+        assert [g[:2] for g in got] == [w[:2] for w in want] and got[0][2] is None
+        assert np.allclose([g[3:] for g in got], [w[3:] for w in want]) and np.allclose([g[2] for g in got[1:]], [w[2] for w in want[1:]])
 
 
 def test_registry_stream_quarantine_equals_batch(spark, small):
