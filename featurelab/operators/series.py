@@ -25,13 +25,13 @@ _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 def _abbreviated_month(t: Column) -> Column:
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(F.regexp_extract(t, _MON_YY, 1))).cast("int")
-    yy = F.regexp_extract(t, _MON_YY, 2).cast("int")
+    yy = F.regexp_extract(t, _MON_YY, 2).try_cast("int")
     year = F.when(yy >= 69, F.lit(1900) + yy).otherwise(F.lit(2000) + yy)
     return F.when(t.rlike(_MON_YY) & (month > 0), F.make_date(year, month, F.lit(1)))
 
 
 def _numbered_month(t: Column) -> Column:
-    year, month = (F.regexp_extract(t, _YYYY_M_MM, i).cast("int") for i in (1, 2))
+    year, month = (F.regexp_extract(t, _YYYY_M_MM, i).try_cast("int") for i in (1, 2))
     return F.when(t.rlike(_YYYY_M_MM) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
