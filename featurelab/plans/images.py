@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..functions import arrays as A
 from ..functions import draws
 from ..functions.ranking import global_index
 from ..operators import images as I
+from ..operators import patch_features
 from ..sources.tables import collect_bank, filter_bank, labelled_images, read_table, usable_images
 
 CENTERS = "centers_k16"
@@ -226,6 +228,17 @@ def nearest_samples(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     )
 
 
+def patch_feature_classifier(spark: SparkSession, base: str, k: int = 16, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Classify every validation image by small windows learnt from the training set of the same suffix; the models are stored."""
+    images = usable_images(spark, base, "dataset", "label").withColumns({
+        "part": F.regexp_extract("dataset", "^glyphs_(train|val)_(.*)$", 1), "suffix": F.regexp_extract("dataset", "^glyphs_(train|val)_(.*)$", 2)})
+    training, validation = (images.where(F.col("part") == part) for part in ("train", "val"))
+    paired = session.with_small_side(validation.select("suffix").distinct())
+    target = f"{out_dir or session.output_dir(spark, 'patch_feature_classifier')}/models"
+    patch_features.fit_sets(training.join(paired, "suffix", "left_semi"), k, seed).write.parquet(target)
+    return patch_features.classify(validation, spark.read.parquet(target))
+
+
 # DuckDB statements stating what the jobs above return, over the raw tables as views.
 _IMAGES_CTE = """
 usable AS MATERIALIZED (
