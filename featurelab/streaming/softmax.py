@@ -1,8 +1,8 @@
 """A softmax classifier trained month by month on labelled images as image files arrive.
 
 The stream sorts usable images into a table by the month in which they were taken, each row once. Months are then trained in
-order, every one from the weights that the month before left: ``steps`` gradient steps on all its rows, whose
-sums the executors compute. What a month gave is kept with its number of rows. A later call goes on after the last month
+order, every one from the weights that the month before left: ``steps`` gradient steps on all its rows. The executors
+compute the sums of a month with more than ``DRIVER_ROWS`` rows; a smaller one is not worth a job per step. What a month gave is kept with its number of rows. A later call goes on after the last month
 whose rows are unchanged, so neither the cut of the files nor a restart changes a result.
 """
 
@@ -21,6 +21,7 @@ from ..sources.tables import IMAGE_SIZE, complete_array
 from .arrivals import append_rows, arriving
 
 CLASSES = 10
+DRIVER_ROWS = 20_000
 WEIGHTS_SCHEMA = "name string, i int, values array<double>"
 MONTH_SCHEMA = ("month date, n long, accuracy_before double, accuracy_after double, loss double, "
                 "weights array<double>, trained_at long")
@@ -32,15 +33,19 @@ def _labelled(images: DataFrame) -> DataFrame:
     return rows.select(F.transform("pixels", lambda v: v / F.lit(16.0)).alias("x"), "label", F.trunc(taken, "month").alias("month"))
 
 
-def train_month(rows: DataFrame, theta: np.ndarray, steps: int, rate: float) -> tuple[np.ndarray, float, float, float]:
-    """(new parameters, accuracy before and after, mean negative log-likelihood after) of gradient steps on (x, label)."""
-    rows, accuracy = T.prepared(rows), []
+def train_month(rows: DataFrame, n: int, theta: np.ndarray, steps: int, rate: float) -> tuple[np.ndarray, float, float, float]:
+    """(new parameters, accuracy before and after, mean negative log-likelihood after) of gradient steps on the ``n`` rows (x, label)."""
+    small = n <= DRIVER_ROWS
+    data, accuracy = rows.toPandas() if small else T.prepared(rows), []
     for step in range(steps + 1):
-        sums = T.row_sums(rows, N.softmax_regression_sums, 3 + len(theta), (theta, IMAGE_SIZE, CLASSES, "x"))
+        parameters = (theta, IMAGE_SIZE, CLASSES, "x")
+        sums = (N.softmax_regression_sums(data, parameters) if small
+                else T.row_sums(data, N.softmax_regression_sums, 3 + len(theta), parameters))
         accuracy.append(float(sums[2] / sums[0]))
         if step < steps:
             theta = theta - rate * sums[3:] / sums[0]
-    rows.unpersist()
+    if not small:
+        data.unpersist()
     return theta, accuracy[0], accuracy[-1], float(sums[1] / sums[0])
 
 
@@ -65,7 +70,7 @@ def train_stream(spark: SparkSession, source_dir: str, state_dir: str, steps: in
         if unchanged:
             theta, last = np.array(old.weights), old.trained_at
             continue
-        theta, before, after, loss = train_month(images.where(F.col("month") == found.month).select("x", "label"), theta, steps, rate)
+        theta, before, after, loss = train_month(images.where(F.col("month") == found.month).select("x", "label"), found.n, theta, steps, rate)
         row = (found.month, found.n, before if i else None, after, loss, theta.tolist(), time.time_ns())
         spark.createDataFrame([row], MONTH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/months")
     return _kept(spark, state_dir)

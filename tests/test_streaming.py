@@ -93,14 +93,15 @@ def _plain_months(rows, steps, rate):
     return out
 
 
-def test_months_are_trained_in_order_however_files_arrive(spark, small):
+def test_months_are_trained_in_order_however_files_arrive(spark, small, monkeypatch):
     slices = _slices(small, "glyph_samples", "captured_at", 60)[:7]
     taken = [r for part in slices for r in part.to_pylist()]
     usable = [(r["captured_at"].date().replace(day=1), r["pixels"], r["label"]) for r in taken
               if r["label"] is not None and r["pixels"] and len(r["pixels"]) == 64 and None not in r["pixels"]]
     want = _plain_months(usable, 3, 0.13)
     assert len(want) > 2
-    for cut in (7, 3):
+    for cut, driver_rows in ((7, 20_000), (3, 0)):
+        monkeypatch.setattr(XS, "DRIVER_ROWS", driver_rows)
         root = tempfile.mkdtemp(prefix="stream-")
         source, state = os.path.join(root, "source"), os.path.join(root, "state")
         _deliver(source, slices[:cut], 0)
