@@ -2,15 +2,18 @@
 
 A text is cut into passages of at most four words within a sentence or line. An invertible
 Bloom look-up sketch adds every distinct passage digest to three cells, each with a
-count, a sum of digests and a sum of check values. Subtracting the sketches of two texts
+count, a sum of digests and a sum of check values. The number of cells follows the text.
+Subtracting the fingerprints of two texts (the larger one folded to the size of the other)
 cancels what they share; cells with one entry left give back the digests that differ, which
-are taken out in turn until all cells are empty. If some stay full, the sketches are made
-anew with twice the cells. Whole batches of texts go through these steps at once.
+are taken out in turn until all cells are empty. That works while at most about half as many
+passages differ as the text has, for instance after a quarter of it was replaced. Texts further
+apart are compared by larger sketches made from the texts, doubled until all digests come out.
+Whole batches of texts go through these steps at once; ``compare`` takes two stored fingerprints.
 
 Likeness is the share of common passages among all passages of both texts. Defined cases:
 null texts count as empty; two texts without passages have likeness 1, one without passages
 is unlike any other (0); documents without an id come first in the order; equal ids are
-ordered by their texts; a table with one document has it as its own next one.
+ordered by their texts; a table with one document has it as its own next one; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ from pyspark.sql import functions as F
 from featurelab.sources.tables import read_table
 
 PASSAGE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,4}")
-PRINT_CELLS = 8
+LEAST_WIDTH = 8
+CELL = np.dtype([("count", "<i2"), ("keys", "<u8"), ("checks", "<u4")])
 U = np.uint64
 
 
@@ -54,18 +58,50 @@ class Sketches:
         self.width = width.astype(np.int64)
         self.start = np.concatenate([[0], np.cumsum(3 * self.width)])
         self.count = np.zeros(self.start[-1], np.int64)
-        self.keys, self.checks = np.zeros(self.start[-1], U), np.zeros(self.start[-1], U)
+        self.keys, self.checks = np.zeros(self.start[-1], U), np.zeros(self.start[-1], np.uint32)
 
     def add(self, owner: np.ndarray, digests: np.ndarray, sign: np.ndarray) -> None:
         """Add digests (sign 1) to their owners' cells, or take them out (sign -1)."""
-        factor, check = sign.astype(U), _mixed(digests, 3)
+        factor, check = sign.astype(U), (_mixed(digests, 3) * sign.astype(U)).astype(np.uint32)
         with np.errstate(over="ignore"):
             for turn in range(3):
                 spot = (_mixed(digests, turn) & (self.width[owner] - 1).astype(U)).astype(np.int64)
                 cell = self.start[owner] + turn * self.width[owner] + spot
                 np.add.at(self.count, cell, sign)
                 np.add.at(self.keys, cell, digests * factor)
-                np.add.at(self.checks, cell, check * factor)
+                np.add.at(self.checks, cell, check)
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], width: np.ndarray) -> Sketches:
+        """The sketches of texts given by their digests."""
+        made, sizes = cls(width), [len(t) for t in texts]
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        made.add(owner, np.concatenate([*texts, np.zeros(0, U)]).astype(U), np.ones(len(owner), np.int64))
+        return made
+
+    def folded(self, width: np.ndarray) -> Sketches:
+        """The same sketches with fewer cells: those that a narrower sketch would have had."""
+        out = Sketches(width)
+        owner = np.repeat(np.arange(len(width)), 3 * self.width)
+        turn, spot = np.divmod(np.arange(self.start[-1]) - self.start[owner], self.width[owner])
+        cell = out.start[owner] + turn * out.width[owner] + (spot & (out.width[owner] - 1))
+        for name in ("count", "keys", "checks"):
+            np.add.at(getattr(out, name), cell, getattr(self, name))
+        return out
+
+    def minus(self, other: Sketches) -> Sketches:
+        """What is left of each sketch without the other's, at the smaller width of both."""
+        width = np.minimum(self.width, other.width)
+        left, right = self.folded(width), other.folded(width)
+        left.count -= right.count
+        with np.errstate(over="ignore"):
+            left.keys -= right.keys
+            left.checks -= right.checks
+        return left
+
+    def entries(self) -> np.ndarray:
+        """Number of digests in each sketch."""
+        return np.add.reduceat(self.count, self.start[:-1]) // 3 if len(self.width) else np.zeros(0, np.int64)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray]:
         """(number of entries taken out, whether all cells came out empty) per text."""
@@ -76,7 +112,7 @@ class Sketches:
             cells, sign = cells[one], sign[one]
             with np.errstate(over="ignore"):
                 key = self.keys[cells] * sign.astype(U)
-                pure = self.checks[cells] * sign.astype(U) == _mixed(key, 3)
+                pure = self.checks[cells] * sign.astype(np.uint32) == _mixed(key, 3).astype(np.uint32)
             key, sign = key[pure], sign[pure]
             owner = np.searchsorted(self.start, cells[pure], "right") - 1
             order = np.lexsort((key, owner))
@@ -96,43 +132,51 @@ class Sketches:
         return taken, np.add.reduceat(dirty, self.start[:-1]) == 0 if len(taken) else np.zeros(0, bool)
 
 
-def _flat(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = [len(t) for t in texts]
-    return np.repeat(np.arange(len(texts)), sizes), np.concatenate([*texts, np.zeros(0, U)]).astype(U)
+def _width(entries: np.ndarray | int) -> np.ndarray:
+    """Power of two above a quarter of ``entries``, so that three times as many cells give back half of them."""
+    return np.maximum(LEAST_WIDTH, 1 << np.ceil(np.log2(np.maximum(entries, 1) / 4 + 1)).astype(np.int64))
+
+
+def sketched(texts: list[np.ndarray]) -> Sketches:
+    """The fingerprints of texts, of a size that follows each text."""
+    return Sketches.of(texts, _width(np.array([len(t) for t in texts], np.int64)))
 
 
-def differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of digests in only one of left[i] and right[i], by sketches that grow until they can be resolved."""
-    out = np.zeros(len(left), np.int64)
-    todo = np.arange(len(left))
-    width = np.array([1 << max(3, (len(a) + len(b)) // 4).bit_length() for a, b in zip(left, right)], np.int64)
+def _share(both: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0)
+
+
+def likeness(left: Sketches, right: Sketches, texts: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Share of common digests among all digests of each pair, by their fingerprints; by larger sketches of the texts where those fail."""
+    apart, whole = left.minus(right).peel()
+    both = left.entries() + right.entries()
+    todo, width = np.flatnonzero(~whole), _width(2 * both)
     while len(todo):
-        sketches = Sketches(width[todo])
-        for side, sign in ((left, 1), (right, -1)):
-            owner, digests = _flat([side[i] for i in todo])
-            sketches.add(owner, digests, np.full(len(owner), sign))
-        taken, whole = sketches.peel()
-        out[todo[whole]] = taken[whole]
+        taken, whole = Sketches.of([texts[i] for i in todo], width[todo]).minus(Sketches.of([others[i] for i in todo], width[todo])).peel()
+        apart[todo[whole]] = taken[whole]
         todo = todo[~whole]
         width[todo] *= 2
-    return out
+    return _share(both, apart)
 
 
-def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Share of common digests among all digests of left[i] and right[i]."""
-    both = np.array([len(a) + len(b) for a, b in zip(left, right)], float)
-    apart = differences(left, right)
-    return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0)
+def printed(sketches: Sketches) -> list[str]:
+    """Each sketch as base64 text: its cells with count, sum of digests and sum of check values."""
+    cells = np.empty(len(sketches.count), CELL)
+    for name in CELL.names:
+        cells[name] = getattr(sketches, name)
+    return [base64.b64encode(cells[a:b].tobytes()).decode() for a, b in zip(sketches.start[:-1], sketches.start[1:])]
 
 
-def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    """A fixed small sketch of each text as base64: counts, sums of digests and sums of check values."""
-    s = Sketches(np.full(len(texts), PRINT_CELLS))
-    owner, digests = _flat(texts)
-    s.add(owner, digests, np.ones(len(owner), np.int64))
-    n = 3 * PRINT_CELLS
-    parts = zip(s.count.astype("<u4").reshape(-1, n), s.keys.reshape(-1, n), s.checks.astype("<u4").reshape(-1, n))
-    return [base64.b64encode(a.tobytes() + b.tobytes() + c.tobytes()).decode() for a, b, c in parts]
+def compare(fingerprint: str, other: str) -> float | None:
+    """Likeness of two stored fingerprints; None where the texts are too far apart for the fingerprints' size."""
+    pair = []
+    for text in (fingerprint, other):
+        cells = np.frombuffer(base64.b64decode(text), CELL)
+        pair.append(Sketches(np.array([len(cells) // 3])))
+        for name in CELL.names:
+            getattr(pair[-1], name)[:] = cells[name]
+    apart, whole = pair[0].minus(pair[1]).peel()
+    return float(_share(pair[0].entries() + pair[1].entries(), apart)[0]) if whole[0] else None
 
 
 def edited(text: str, following: str) -> str:
@@ -170,7 +214,7 @@ def with_following(docs: DataFrame, n_parts: int) -> DataFrame:
         ])
 
     placed = ids.select(F.explode(places("id")).alias("at"), "id", "doc_id", "text").select("at.*", "id", "doc_id", "text")
-    return placed.repartition(len(marks), "part").sortWithinPartitions("part", "rank", "id", F.xxhash64("text"), "text")
+    return placed.repartitionById(len(marks), "part").sortWithinPartitions("part", "rank", "id", F.xxhash64("text"), "text")
 
 
 def compare_with_next(docs: DataFrame, n_parts: int) -> DataFrame:
@@ -181,9 +225,12 @@ def compare_with_next(docs: DataFrame, n_parts: int) -> DataFrame:
     def result(rows: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
         own, changed = [passages(t) for _, t, _ in rows], [edited(t, after) for _, t, after in rows]
         cut = [passages(t) for t in changed]
+        # a row's following text mostly is the next row's own
+        after = [b if x[2] is y[1] else passages(x[2]) for x, y, b in zip(rows, [*rows[1:], (None, None, None)], [*own[1:], None])]
+        marks, cut_marks, after_marks = sketched(own), sketched(cut), sketched(after)
         columns = [
             [i for i, _, _ in rows], [len(t) for _, t, _ in rows], [hashlib.sha256(t.encode()).hexdigest() for t in changed],
-            fingerprints(own), fingerprints(cut), likeness(own, cut), likeness(own, [passages(t) for _, _, t in rows]),
+            printed(marks), printed(cut_marks), likeness(marks, cut_marks, own, cut), likeness(marks, after_marks, own, after),
         ]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 

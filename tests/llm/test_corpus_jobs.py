@@ -185,15 +185,38 @@ def test_search_equals_all_products(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
-def test_fingerprints_find_the_exact_difference(odd_docs, no_docs):
+def test_fingerprints_find_the_exact_difference():
     draw = random.Random(1)
     sets = [np.array(sorted(draw.sample(range(1, 5000), draw.randint(0, 900))), np.uint64) for _ in range(60)]
-    left, right = sets[:30], sets[30:]
-    assert fingerprints.differences(left, right).tolist() == [len(set(a.tolist()) ^ set(b.tolist())) for a, b in zip(left, right)]
-    rows = fingerprints.compare_with_next(odd_docs, 4).toPandas()
-    assert len(rows) == odd_docs.count()
-    assert rows[rows.doc_id.isin([11, 12])].fingerprint.nunique() == 1
-    assert rows.near_edited.between(0, 1).all() and rows.near_next.between(0, 1).all()
+    left, right = sets[:30], [*sets[30:45], *(np.array(sorted({*s[: len(s) * 3 // 4].tolist(), 9001, 9002}), np.uint64) for s in sets[15:30])]
+    made = fingerprints.sketched(left), fingerprints.sketched(right)
+    want = [len({*a.tolist()} & {*b.tolist()}) / (len({*a.tolist()} | {*b.tolist()}) or 1) for a, b in zip(left, right)]
+    assert np.allclose(fingerprints.likeness(*made, left, right), want)
+    stored = [fingerprints.compare(a, b) for a, b in zip(*map(fingerprints.printed, made))]
+    assert None not in stored[15:] and all(s is None or abs(s - w) < 1e-9 for s, w in zip(stored, want))
+
+
+def test_fingerprints_of_documents_equal_plain_sets(spark, small, odd_docs, no_docs):
+    def same(a: str, b: str) -> float:
+        a, b = ({p.rstrip() for p in fingerprints.PASSAGE.findall(t)} for t in (a, b))
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
+    rows = fingerprints.document_fingerprints(spark, small).toPandas().set_index("doc_id")
+    assert len(rows) == len(docs)
+    from_prints = 0
+    for doc, following in zip(docs, [*docs[1:], docs[0]]):
+        row, text, after = rows.loc[doc.doc_id], doc.text or "", following.text or ""
+        changed = text[: len(text) - len(text) // 4] + after[: len(text) // 4]
+        assert row.edited_sha256 == hashlib.sha256(changed.encode()).hexdigest() and row.n_chars == len(text)
+        assert abs(row.near_edited - same(text, changed)) < 1e-9 and abs(row.near_next - same(text, after)) < 1e-9
+        for value, other in ((row.near_edited, row.edited_fingerprint), (row.near_next, rows.loc[following.doc_id].fingerprint)):
+            stored = fingerprints.compare(row.fingerprint, other)
+            assert stored is None or abs(stored - value) < 1e-9
+        from_prints += fingerprints.compare(row.fingerprint, row.edited_fingerprint) is not None
+    assert from_prints >= 0.9 * len(docs)
+    odd = fingerprints.compare_with_next(odd_docs, 4).toPandas()
+    assert len(odd) == odd_docs.count() and odd[odd.doc_id.isin([11, 12])].fingerprint.nunique() == 1
     assert fingerprints.compare_with_next(no_docs, 4).count() == 0
 
 
