@@ -3,12 +3,13 @@
 Every page becomes one gzip member of a WARC 1.1 file. Of pages with equal payloads of at
 least ``revisit_bytes`` bytes, the one with the smallest id holds the payload as a
 ``response``; the others are ``revisit`` records, which carry the HTTP header only and name
-the page they repeat. The writer returns the index (file, offset, length, URL, digest per
-record). The reader sorts the chosen entries of a file by offset and joins neighbouring byte
+the page they repeat. The writer keeps the index (file, offset, length, URL, digest per
+record) beside the archives, so a later session can choose records by it. The reader sorts the chosen entries of a file by offset and joins neighbouring byte
 ranges into one read.
 
 Defined cases: null html is an empty payload, null URLs an empty target; rows that repeat both id and payload
-have the same type; a page without an id is a response only if no page with the payload has one.
+have the same type; a page without an id is a response only if no page with the payload has one; no pages give an
+index without rows. A folder takes one set of archives: writing to it again is an error.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.files import new_file, opened
-from featurelab.session import cut_lineage, output_dir, with_small_side
+from featurelab.session import output_dir, with_small_side
 from featurelab.sources.tables import read_table
 
 INDEX = "page_id long, url string, digest string, record_type string, file string, offset long, length long"
@@ -50,7 +51,7 @@ def _record(page_id: int | None, url: str | None, html: bytes, digest: str, refe
 
 
 def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 100) -> DataFrame:
-    """Write (page_id, url, html) as archives below ``folder``; returns the index, one row per record."""
+    """Write (page_id, url, html) as archives below ``folder``, with their index; returns the index, one row per record."""
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
     pages = pages.withColumn("digest", F.sha2("html", 256))
     firsts = pages.where(F.length("html") >= revisit_bytes).groupBy("digest").agg(
@@ -59,10 +60,11 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 100) -> D
     marked = pages.join(with_small_side(firsts), "digest", "left")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, n_file = TaskContext.get().partitionId(), 0
+        # the attempt is part of a file's name: a repeated task never writes over files that the index already names
+        part, attempt, n_file = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId(), 0
         batch = next(batches, None)
         while batch is not None:
-            name, at, rows = f"pages-{part:06d}-{n_file:04d}.warc.gz", 0, []
+            name, at, rows = f"pages-{part:06d}-{n_file:04d}-{attempt}.warc.gz", 0, []
             with new_file(f"{folder}/{name}") as out:
                 while batch is not None and at < ROTATE_BYTES:
                     for digest, page_id, url, html, first in zip(*[c.to_pylist() for c in batch.columns]):
@@ -77,7 +79,13 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 100) -> D
             types = [pa.string() if c.endswith("string") else pa.int64() for c in INDEX.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
 
-    return cut_lineage(marked.select("digest", "page_id", "url", "html", "first").mapInArrow(written, INDEX))
+    marked.select("digest", "page_id", "url", "html", "first").mapInArrow(written, INDEX).write.parquet(f"{folder}/index")
+    return archive_index(pages.sparkSession, folder)
+
+
+def archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored index of the archives in ``folder``: page_id, url, digest, record_type, file, offset, length."""
+    return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
 def parsed(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
@@ -146,8 +154,10 @@ def read_records(chosen: DataFrame, folder: str) -> DataFrame:
                 if got:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*got), types)], names=names)
 
-    stretch = F.floor(F.col("offset") / F.lit(8 * READ_BYTES))
-    ordered = chosen.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # the index is small, so the number of tasks is set by the bytes that it points to
+    n_tasks = -(-(chosen.agg(F.sum("length")).first()[0] or 1) // READ_BYTES)
+    stretch = F.floor(F.col("offset") / F.lit(READ_BYTES))
+    ordered = chosen.select("file", "offset", "length").repartition(n_tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, schema)
 
 

@@ -167,8 +167,11 @@ def test_archive_gives_back_every_page(spark, tmp_path):
         data = (html or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 3) if i in (5, 9) else ("response", None))
-    chosen = warc.read_records(index.where("page_id in (3, 6)"), str(tmp_path)).collect()
+    later = warc.archive_index(spark, str(tmp_path))
+    chosen = warc.read_records(later.where("page_id in (3, 6)"), str(tmp_path)).collect()
     assert {r.page_id: bytes(r.payload).decode() for r in chosen} == {3: page, 6: ""}
+    none = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert none.count() == 0 and warc.read_records(none, str(tmp_path / "none")).count() == 0
 
 
 def test_search_equals_all_products(spark):
