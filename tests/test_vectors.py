@@ -7,6 +7,7 @@ import pytest
 
 from featurelab.operators import vectors as V
 from featurelab.plans import vectors as P
+from featurelab.sources import textfiles
 
 from .conftest import assert_same
 
@@ -47,3 +48,11 @@ def test_nearest_blocks_agree(spark, small, monkeypatch):
     monkeypatch.setattr(V, "MAX_BLOCK_VALUES", 64 * 37)
     blocked = sorted(P.nearest_vectors(spark, small, k=5).collect())
     assert [(r.vec_id, r.rank, r.other_id) for r in whole] == [(r.vec_id, r.rank, r.other_id) for r in blocked]
+
+
+def test_lines_become_one_file_in_order(spark, small, tmp_path):
+    rows = P.save_word_vectors(spark, small, str(tmp_path)).orderBy("seq").collect()
+    assert (tmp_path / "vectors.txt").read_text() == "".join(r.line + "\n" for r in rows)
+    assert [f.name for f in tmp_path.iterdir() if not f.name.startswith(".")] == ["vectors.txt"]
+    textfiles.save_lines(spark.createDataFrame([], "seq long, line string"), str(tmp_path / "none.txt"))
+    assert (tmp_path / "none.txt").read_text() == ""
