@@ -21,7 +21,7 @@ def current(spark: SparkSession, state_dir: str) -> DataFrame:
     return found if found is not None else spark.createDataFrame([], TABLE_SCHEMA)
 
 
-def series_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
+def series_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Upsert every observation file that arrived in ``source_dir`` since the last run; return the clean table."""
     good, quarantine = S.classify(arriving(spark, source_dir, max_files))
     append_rows(quarantine, state_dir, "quarantine")

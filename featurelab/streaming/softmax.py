@@ -59,7 +59,7 @@ def _kept(spark: SparkSession, state_dir: str) -> list:
     return latest.select("r.*").orderBy("month").collect()
 
 
-def train_stream(spark: SparkSession, source_dir: str, state_dir: str, steps: int = 20, rate: float = 0.13, max_files: int = 1) -> list:
+def train_stream(spark: SparkSession, source_dir: str, state_dir: str, steps: int = 20, rate: float = 0.13, max_files: int | None = None) -> list:
     """Train on the months of every image file that arrived in ``source_dir``; returns one result per month, in order."""
     images = spark.read.parquet(append_rows(_labelled(arriving(spark, source_dir, max_files)), state_dir, "images", "month"))
     months = images.groupBy("month").agg(F.count("*").alias("n")).orderBy("month").collect()

@@ -19,7 +19,7 @@ def current(spark: SparkSession, state_dir: str) -> DataFrame:
     return found if found is not None else spark.createDataFrame([], "word string, cn long")
 
 
-def vocab_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
+def vocab_stream(spark: SparkSession, source_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Add the words of every line file that arrived in ``source_dir`` since the last run; return (word, cn)."""
     lines = arriving(spark, source_dir, max_files).dropDuplicates(["file_name", "line_no"])
     words = lines.select(F.explode(F.flatten(W.sentence_words(F.col("line")))).alias("word"))

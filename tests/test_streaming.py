@@ -75,6 +75,15 @@ def test_vocab_stream_equals_batch_counts(spark, small):
     assert rows_of(got, ["word", "cn"]) == rows_of(want, ["word", "cn"])
 
 
+def test_a_micro_batch_takes_a_file_for_every_core(spark, small):
+    root = tempfile.mkdtemp(prefix="stream-")
+    source, state = os.path.join(root, "source"), os.path.join(root, "state")
+    _deliver(source, _slices(small, "corpus_lines", "loaded_at", 8), 0)
+    VS.vocab_stream(spark, source, state)
+    batches = [f for f in os.listdir(os.path.join(state, "_progress", "counts", "commits")) if f.isdigit()]
+    assert len(batches) == -(-8 // spark.sparkContext.defaultParallelism)
+
+
 def _plain_months(rows, steps, rate):
     """(month, n, accuracy before and after, loss) by gradient steps on all rows of each month in turn."""
     w, b, out = np.zeros((64, 10)), np.zeros(10), []
