@@ -9,14 +9,18 @@ lambda variable, which every use reads without evaluating it again.
 
 Vectors are ``ARRAY<DOUBLE>`` columns. Everything here is built from Spark's
 higher-order functions (``transform``, ``zip_with``, ``aggregate``), so it runs
-in the JVM next to the scan with no Python per row. Small parameter matrices
-(centres, weights) are passed as Python lists and become array literals.
+in the JVM next to the scan with no Python per row. Products with a whole
+parameter matrix are the exception: NumPy multiplies a batch of rows at once,
+which takes a small part of the time of a lambda per element. Small parameter
+matrices (centres, weights) are passed as Python lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,16 +85,24 @@ def sq_distance(a: str | Column, b: str | Column) -> Column:
 
 
 def matvec(x: str | Column, rows: Column) -> Column:
-    """[x . rows[j] for j]: one value per row of the matrix column ``rows``."""
-    xc = _c(x)
-    return F.transform(rows, lambda w: dot(xc, w))
+    """[x . rows[j] for j]: one value per row of the matrix column ``rows``; ``x`` is evaluated once."""
+    return let(_c(x), lambda xv: F.transform(rows, lambda w: dot(xv, w)))
 
 
 def affine(x: str | Column, weights: Sequence[Sequence[float]], bias: Sequence[float | None]) -> Column:
-    """x . w_j + b_j for each unit j of a literal weight matrix (bias None counts 0)."""
-    w = lit_matrix(weights)
-    b = lit_vector([0.0 if v is None else v for v in bias])
-    return F.zip_with(matvec(x, w), b, lambda s, c: s + c)
+    """x . w_j + b_j for each unit j of a literal weight matrix (bias None counts 0), one matrix product per batch of rows."""
+    w = np.array(weights, dtype="float64").T
+    b = np.array([0.0 if v is None else v for v in bias])
+
+    @F.arrow_udf("array<double>")
+    def layer(rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(-1, len(w)) @ w + b
+        missing = rows.is_null()
+        lengths = np.where(missing.to_numpy(zero_copy_only=False), 0, len(b))
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), "int32")
+        return pa.ListArray.from_arrays(ends, values.ravel(), mask=missing)
+
+    return layer(_c(x))
 
 
 def sigmoid(u: Column) -> Column:

@@ -53,7 +53,7 @@ def centred(df: DataFrame, axis: int, means: np.ndarray | None, col: str = "pixe
 def project(df: DataFrame, rows: np.ndarray, col: str = "_x0", keep: Sequence[str] = ("sample_id",),
             out: str = "features") -> DataFrame:
     """[x . rows[j] for j] for a small literal matrix."""
-    return df.select(*keep, F.transform(A.lit_matrix(rows.tolist()), lambda r: A.dot(col, r)).alias(out))
+    return df.select(*keep, A.matvec(col, A.lit_matrix(rows.tolist())).alias(out))
 
 
 def covariance(df: DataFrame, axis: int, col: str = "pixels") -> tuple[np.ndarray, int, np.ndarray | None]:

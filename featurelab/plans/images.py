@@ -218,7 +218,7 @@ def nearest_samples(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     queries = [(fid, vec) for fid, vec in zip(ids, w) if any(v != 0 for v in vec)]
     images = usable_images(spark, base).where(A.sq_norm("pixels") > 0)
     ux = I.unit_rows(images, "pixels", "_ux")
-    sims = F.transform(A.lit_matrix(I.unit_centers([vec for _, vec in queries])), lambda q: A.dot("_ux", q))
+    sims = A.matvec("_ux", A.lit_matrix(I.unit_centers([vec for _, vec in queries])))
     qids = F.array(*[F.lit(fid).cast("long") for fid, _ in queries])
     scored = ux.select(
         "sample_id", F.explode(F.arrays_zip(qids.alias("filter_id"), sims.alias("cosine"))).alias("z")

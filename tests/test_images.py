@@ -133,3 +133,15 @@ def test_two_sided_threshold_equals_numpy(spark, small):
         x = images[r.sample_id]
         s = w @ x / (np.linalg.norm(x) or 1.0)
         assert np.allclose(r.features, np.concatenate([np.where(s >= 0.1, s, 0), np.where(-s >= 0.1, -s, 0)]))
+
+
+def test_each_layer_is_multiplied_once_for_a_batch(spark, capsys):
+    rng = np.random.default_rng(0)
+    x, w1, w2 = rng.random((7, 5)), rng.standard_normal((4, 5)), rng.standard_normal((3, 4))
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)] + [(7, None)], "sample_id long, pixels array<double>")
+    got = I.mlp_scores(rows, w1.tolist(), [0.5] * 4, w2.tolist(), [None, 1.0, 2.0])
+    got.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+    found = {r.sample_id: r.scores for r in got.collect()}
+    assert found.pop(7) is None
+    assert np.allclose([found[i] for i in range(7)], np.tanh(x @ w1.T + 0.5) @ w2.T + [0, 1, 2])
