@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ from featurelab.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED_WORDS = 200_000
+REMEMBERED_CHUNKS = 250_000
+TEXTS_AT_ONCE = 500
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
 
@@ -158,19 +161,25 @@ class ByteBPE:
 def _encoder(path: str) -> tuple[ByteBPE, ChunkMemory]:
     """One per Python worker, which later tasks use again."""
     bpe = ByteBPE.from_file(path)
-    return bpe, ChunkMemory(lambda texts: [np.array(bpe.encode(t), "<u4").tobytes() for t in texts])
+    return bpe, ChunkMemory(lambda texts: [np.array(bpe.encode(t), "<u4").tobytes() for t in texts], REMEMBERED_CHUNKS)
+
+
+def _ids(texts: Iterator[pa.Array], rank_file: str) -> Iterator[pa.Array]:
+    """The ids of texts, ``TEXTS_AT_ONCE`` at a time, however many texts come in one batch."""
+    _, encode = _encoder(rank_file)
+    for part in texts:
+        for start in range(0, len(part), TEXTS_AT_ONCE):
+            yield pa.array([encode([t.as_py() or ""])[0] for t in part[start : start + TEXTS_AT_ONCE]], pa.binary())
+    encode.forget()  # the worker goes on to other tasks, which need the memory
 
 
 def token_ids(text: str | Column, rank_file: str) -> Column:
     """Binary column: the ids of a text as little-endian unsigned 32-bit integers."""
 
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, encode = _encoder(rank_file)
-        for part in texts:
-            yield pd.Series([encode([t or ""])[0] for t in part], dtype=object)
-        encode.forget()  # the worker goes on to other tasks, which need the memory
+    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _ids(texts, rank_file)
 
-    return F.pandas_udf(encoded, "binary")(text)
+    return F.arrow_udf(encoded, "binary")(text)
 
 
 def token_text(ids: str | Column, rank_file: str) -> Column:

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,15 @@ def test_bpe_equals_tiktoken_and_decodes(spark, odd_docs, no_docs):
     assert bpe.round_trip(no_docs, path).count() == 0
 
 
+def test_bpe_holds_the_ids_of_few_texts_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
+    texts = [None, "", *(f"text {i} of many" for i in range(1300))]
+    parts = list(bpe._ids(iter([pa.array(texts)]), path))
+    assert max(map(len, parts)) <= 500
+    own, _ = bpe._encoder(path)
+    assert [own.decode(np.frombuffer(x.as_py(), "<u4").tolist()).decode() for part in parts for x in part] == [t or "" for t in texts]
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     keys = [str(i).encode() for i in range(5000)]
     table = bpe.PerfectHash(keys)
