@@ -51,7 +51,7 @@ def _images01(spark: SparkSession, base: str, *extra: str) -> DataFrame:
 
 def sparse_filter_features(df: DataFrame, w: np.ndarray, col: str = "pixels") -> DataFrame:
     """Soft absolute responses, each feature divided by its length over the table, then each row by its length."""
-    f = F.transform(A.lit_matrix(w.T.tolist()), lambda u: A.soft_absolute(A.dot(col, u)))
+    f = F.transform(A.affine(col, w.T.tolist(), [None] * w.shape[1]), A.soft_absolute)
     staged = df.select("sample_id", f.alias("_f"))
     sq = staged.agg(*[F.sum(F.get("_f", F.lit(j)) ** 2).alias(f"c{j}") for j in range(w.shape[1])]).first()
     inv = [1.0 / float(np.sqrt(sq[f"c{j}"])) if sq[f"c{j}"] else 0.0 for j in range(w.shape[1])]

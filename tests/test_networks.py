@@ -73,6 +73,13 @@ def test_sparse_filter_transform_matches_sql(spark, small):
     assert_same(P.sparse_filter_transform(spark, small), small, P.SPARSE_FILTER_SQL)
 
 
+def test_sparse_filter_features_multiply_batches_of_rows(spark):
+    images = spark.createDataFrame([(1, [3.0, 0.0]), (2, [0.0, 4.0])], "sample_id long, pixels array<double>")
+    found = P.sparse_filter_features(images, np.eye(2))
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    assert np.allclose([r.features for r in found.orderBy("sample_id").collect()], np.eye(2), atol=1e-4)
+
+
 def test_sparse_filter_transform_odd_rows(spark, odd):
     assert_same(P.sparse_filter_transform(spark, odd), odd, P.SPARSE_FILTER_SQL)
 
