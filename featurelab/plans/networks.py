@@ -71,15 +71,17 @@ def fit_sparse_filter(images: DataFrame, hid: int, max_iter: int, seed: int, col
     d = IMAGE_SIZE
     w0 = np.random.default_rng(seed).standard_normal((d, hid))
     length = 1 + hid + 2 * d * hid
+    rows = T.batches(images.select(col))
 
     def objective(theta):
         w = theta.reshape(d, hid)
-        c = np.sqrt(T.row_sums(images, N.sparse_filter_column_sums, hid, (w, col)))
-        sums = T.row_sums(images, N.sparse_filter_sums, length, (w, c, col))
+        c = np.sqrt(T.row_sums(rows, N.sparse_filter_column_sums, hid, (w, col)))
+        sums = T.row_sums(rows, N.sparse_filter_sums, length, (w, c, col))
         cost, grad = N.sparse_filter_gradient(sums, w, c)
         return cost, grad.ravel()
 
     theta, history = T.lbfgs(objective, w0.ravel(), max_iter=max_iter)
+    rows.unpersist()
     return theta.reshape(d, hid), history
 
 
@@ -100,12 +102,14 @@ def fit_sparse_autoencoder(rows: DataFrame, col: str, hid: int, rho: float, l2:
                            max_iter: int, seed: int, linear: bool) -> tuple[list[np.ndarray], list[float]]:
     d = IMAGE_SIZE
     length = N.sparse_ae_length(d, hid)
+    kept = T.batches(rows.select(col))
 
     def objective(theta):
-        sums = T.row_sums(rows, N.sparse_ae_sums, length, (theta, d, hid, col, linear))
+        sums = T.row_sums(kept, N.sparse_ae_sums, length, (theta, d, hid, col, linear))
         return N.sparse_ae_objective(sums, theta, d, hid, rho, l2, beta)
 
     theta, history = T.lbfgs(objective, N.ae_init(d, hid, seed), max_iter=max_iter)
+    kept.unpersist()
     return T.unpack(theta, N.ae_shapes(d, hid)), history
 
 
@@ -137,7 +141,9 @@ def fit_tied(rows: DataFrame, col: str, d: int, hid: int, epochs: int, lr: float
              level: float, seed: int) -> tuple[list[np.ndarray], list[dict]]:
     """Tied-weight autoencoder by averaged SGD epochs; the parameters of the epoch with the lowest mean cost."""
     payload = (d, hid, col, lr, batch, corruption, level, seed)
-    _, log = T.averaged_epochs(rows.select("sample_id", col), N.tied_step, N.tied_init(d, hid, seed), epochs, payload)
+    kept = T.batches(rows.select("sample_id", col))
+    _, log = T.averaged_epochs(kept, N.tied_step, N.tied_init(d, hid, seed), epochs, payload)
+    kept.unpersist()
     best = min(log, key=lambda e: e["cost"])
     return T.unpack(best["theta"], N.tied_shapes(d, hid)), log
 
@@ -207,8 +213,10 @@ def fit_network(rows: DataFrame, col: str, sizes: list[int], act: str, theta0: n
     epoch = max(1, -(-n_train // batch))
     n_rounds = -(-epoch // max(1, min(epoch, patience // 2)))
     steps = -(-epoch // n_rounds)
-    _, log = T.averaged_epochs(rows.select("sample_id", col, "label", "part"), _share_step(n_rounds), theta0, sys.maxsize,
+    kept = T.batches(rows.select("sample_id", col, "label", "part"))
+    _, log = T.averaged_epochs(kept, _share_step(n_rounds), theta0, sys.maxsize,
                                payload, check=N.net_validation_errors, check_len=2, stop=_patience_stop(patience, steps))
+    kept.unpersist()
     if len(log) < 2:
         return theta0, log, steps
     best = int(np.argmin([e["validation_error"] for e in log[1:]]))

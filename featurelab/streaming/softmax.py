@@ -36,7 +36,7 @@ def _labelled(images: DataFrame) -> DataFrame:
 def train_month(rows: DataFrame, n: int, theta: np.ndarray, steps: int, rate: float) -> tuple[np.ndarray, float, float, float]:
     """(new parameters, accuracy before and after, mean negative log-likelihood after) of gradient steps on the ``n`` rows (x, label)."""
     small = n <= DRIVER_ROWS
-    data, accuracy = rows.toPandas() if small else T.prepared(rows), []
+    data, accuracy = T.frame(rows.toArrow().combine_chunks().to_batches()[0]) if small else T.batches(rows), []
     for step in range(steps + 1):
         parameters = (theta, IMAGE_SIZE, CLASSES, "x")
         sums = (N.softmax_regression_sums(data, parameters) if small

@@ -61,6 +61,18 @@ def test_sparse_autoencoder_gradient_is_exact():
         assert np.allclose(fun(theta)[1][idx], num, rtol=1e-4, atol=1e-7)
 
 
+def test_batches_keep_rows_and_hold_vectors_as_a_matrix(spark):
+    rows = [(i, [float(i), i / 2.0], None if i % 3 else "x") for i in range(50)]
+    kept = T.batches(spark.createDataFrame(rows, "sample_id long, v array<double>, part string").repartition(3))
+    frames = kept.collect()
+    assert sorted(tuple(r) for f in frames for r in zip(f["sample_id"], f["v"][0], f["v"][1])) == [(i, *v) for i, v, _ in rows]
+    assert sum(int((f["part"] == "x").sum()) for f in frames) == 17
+    sums = T.row_sums(kept, lambda pdf, scale: scale * T.matrix(pdf, "v").sum(0), 2, 2.0)
+    assert sums.tolist() == [2450.0, 1225.0]
+    none = T.batches(spark.createDataFrame([], "sample_id long, v array<double>"))
+    assert T.row_sums(none, lambda pdf, _: np.ones(2), 2, None).tolist() == [0.0, 0.0]
+
+
 def test_lbfgs_minimises_a_quadratic():
     a = np.diag(np.arange(1.0, 11.0))
     b = np.ones(10)
