@@ -145,3 +145,15 @@ def test_each_layer_is_multiplied_once_for_a_batch(spark, capsys):
     found = {r.sample_id: r.scores for r in got.collect()}
     assert found.pop(7) is None
     assert np.allclose([found[i] for i in range(7)], np.tanh(x @ w1.T + 0.5) @ w2.T + [0, 1, 2])
+
+
+def test_ncc_is_one_product_per_batch_of_images(spark):
+    rng = np.random.default_rng(3)
+    x, f = rng.uniform(0, 16, 64), rng.normal(size=25)
+    images = spark.createDataFrame([(1, x.tolist())], "sample_id long, pixels array<double>")
+    patches = np.array([x.reshape(8, 8)[r:r + 5, c:c + 5].ravel() for r in range(4) for c in range(4)])
+    for remove_mean in (True, False):
+        found = I.filterbank_ncc(images, [f.tolist()], remove_mean)
+        assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+        q = patches - patches.mean(1, keepdims=True) * remove_mean
+        assert np.allclose(found.first()["values"], q @ f / np.sqrt((q * q).sum(1)))
