@@ -17,7 +17,7 @@ matrices (centres, weights) are passed as Python lists.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -89,22 +89,41 @@ def matvec(x: str | Column, rows: Column) -> Column:
     return let(_c(x), lambda xv: F.transform(rows, lambda w: dot(xv, w)))
 
 
-def affine(x: str | Column, weights: Sequence[Sequence[float]], bias: Sequence[float | None]) -> Column:
-    """x . w_j + b_j for each unit j of a literal weight matrix (bias None counts 0), one matrix product per batch of rows."""
-    w = np.array(weights, dtype="float64").T
-    b = np.array([0.0 if v is None else v for v in bias])
+def by_batch(x: str | Column, product: Callable[[np.ndarray], np.ndarray], size: int, units: int) -> Column:
+    """``product`` of batches of rows (n x size) as arrays of ``units`` values; null rows stay null.
+
+    ``x`` must be a stored column or one made without lambdas: Spark does not run a Python function on those.
+    """
 
     @F.arrow_udf("array<double>")
     def layer(rows: pa.Array) -> pa.Array:
-        values = rows.flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(-1, len(w)) @ w + b
+        values = product(rows.flatten().to_numpy(zero_copy_only=False).astype("float64").reshape(-1, size))
         missing = rows.is_null()
-        lengths = np.where(missing.to_numpy(zero_copy_only=False), 0, len(b))
+        lengths = np.where(missing.to_numpy(zero_copy_only=False), 0, units)
         ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), "int32")
         return pa.ListArray.from_arrays(ends, values.ravel(), mask=missing)
 
     return layer(_c(x))
 
 
+def affine(x: str | Column, weights: Sequence[Sequence[float]], bias: Sequence[float | None]) -> Column:
+    """x . w_j + b_j for each unit j of a literal weight matrix (bias None counts 0), one matrix product per batch of rows."""
+    w = np.array(weights, dtype="float64").T
+    b = np.array([0.0 if v is None else v for v in bias])
+    return by_batch(x, lambda rows: rows @ w + b, len(w), len(b))
+
+
+def cosines(x: str | Column, units: Sequence[Sequence[float]]) -> Column:
+    """The row's cosine with each of ``units``, vectors of length 1 or 0; a zero row has cosine 0 with all."""
+    w = np.array(units, dtype="float64").T
+
+    def product(rows: np.ndarray) -> np.ndarray:
+        lengths = np.sqrt((rows * rows).sum(1, keepdims=True))
+        return rows / np.where(lengths == 0, 1.0, lengths) @ w
+
+    return by_batch(x, product, len(w), w.shape[1])
+
+
 def sigmoid(u: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-u))
 
