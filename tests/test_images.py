@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators import images as I
 from featurelab.plans import images as P
-from featurelab.sources.tables import collect_bank, usable_images
+from featurelab.sources.tables import TASK_IMAGES, collect_bank, spread, usable_images
 
 from .conftest import assert_same, duck
 
@@ -157,3 +157,19 @@ def test_ncc_is_one_product_per_batch_of_images(spark):
         assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
         q = patches - patches.mean(1, keepdims=True) * remove_mean
         assert np.allclose(found.first()["values"], q @ f / np.sqrt((q * q).sum(1)))
+
+
+def test_two_sided_threshold_is_one_product_per_batch_of_images(spark, capsys):
+    rows = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0]), (3, None)], "sample_id long, pixels array<double>")
+    found = I.soft_threshold_two_sided(rows, [[1.0, 0.0], [0.0, -2.0], [0.0, 0.0]], 0.1)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    got = {r.sample_id: r.features for r in found.collect()}
+    assert np.allclose(got[1], [0.6, 0, 0, 0, 0.8, 0]) and got[2] == [0.0] * 6 and got[3] is None
+
+
+def test_many_images_are_spread_over_more_tasks(spark):
+    """Tasks hold a bounded number of images, however few splits their files have."""
+    images = spark.range(100, numPartitions=4)
+    assert spread(images, 40 * TASK_IMAGES).rdd.getNumPartitions() == 40
+    assert spread(images, 100).rdd.getNumPartitions() == 4
