@@ -39,8 +39,9 @@ def patch_whitening(spark: SparkSession, base: str, gamma: float = 0.01, remove_
     rows = [("mean", 0, [float(v) for v in m])] + [("whiten", i, [float(v) for v in p[i]]) for i in range(p.shape[0])]
     target = out_dir or session.output_dir(spark, "patch_whitening")
     if target:
-        centred = normed.select("sample_id", F.zip_with("features", A.lit_vector(m), lambda v, mu: v - mu).alias("_x0"))
-        L.project(centred, p.T).write.mode("overwrite").parquet(f"{target}/whitened")
+        # (x - M) P = x P - M P: one matrix product per batch of rows
+        whitened = A.affine("features", p.T.tolist(), (-(m @ p)).tolist())
+        normed.select("sample_id", whitened.alias("features")).write.mode("overwrite").parquet(f"{target}/whitened")
     return spark.createDataFrame(rows, "kind string, i int, values array<double>")
 
 

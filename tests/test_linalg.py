@@ -105,3 +105,13 @@ def test_nystroem_reproduces_landmark_kernel(spark):
         for b in picked[:6]:
             k = np.exp(-gamma * ((x[a["sample_id"]] - x[b["sample_id"]]) ** 2).sum())
             assert abs(feats[a["sample_id"]] @ feats[b["sample_id"]] - k) < 1e-6
+
+
+def test_whitened_rows_are_one_product_per_batch_of_images(spark, small, tmp_path, monkeypatch):
+    def by_lambda(*_):
+        raise AssertionError("a lambda per element takes ten times as long")
+
+    monkeypatch.setattr(L.A, "matvec", by_lambda)
+    found = {r["kind"]: r["values"] for r in P.patch_whitening(spark, small, out_dir=str(tmp_path)).where("i = 0").collect()}
+    white = np.array([r.features for r in spark.read.parquet(f"{tmp_path}/whitened").collect()])
+    assert len(found) == 2 and white.shape[1] == 64 and np.allclose(white.mean(0), 0, atol=1e-9)
